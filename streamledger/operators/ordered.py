@@ -46,16 +46,19 @@ def default_basis(df: DataFrame, order: Sequence[str]) -> Column:
 
 
 def order_buckets(df: DataFrame, order: Sequence[str], basis: Column | None = None,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None,
+                  bounds: tuple[int, int] | None = None) -> DataFrame:
     """Tag rows with ``_bucket``, non-decreasing along ``order``.
 
-    Runs one small aggregation (min, max and count of the basis) to size the
-    buckets.  A null basis goes to bucket -1, before all others.
+    Runs one small aggregation (min and max of the basis) to size the buckets,
+    unless ``bounds`` already gives a range that covers the basis.  A null basis
+    goes to bucket -1, before all others.
     """
     basis = default_basis(df, order) if basis is None else basis
     n = 2 * (buckets or _shuffle_partitions(df))
     with_basis = df.withColumn("_basis", basis)
-    lo, hi = with_basis.agg(F.min("_basis"), F.max("_basis")).first()
+    lo, hi = bounds if bounds is not None else with_basis.agg(
+        F.min("_basis"), F.max("_basis")).first()
     if lo is None:
         return with_basis.withColumn(BUCKET, F.lit(-1).cast("bigint")).drop("_basis")
     width = max(1, math.ceil((hi - lo + 1) / n))
@@ -67,23 +70,25 @@ def order_buckets(df: DataFrame, order: Sequence[str], basis: Column | None = No
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   out: str, value: str | Column | None = None,
                   carried: DataFrame | None = None, carried_col: str = "n",
-                  basis: Column | None = None, buckets: int | None = None) -> DataFrame:
+                  basis: Column | None = None, buckets: int | None = None,
+                  bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``out`` = running count (or running sum of ``value``) per key in ``order``.
 
     ``carried`` holds a starting total per key (columns ``keys`` + ``carried_col``),
     for example the state a previous micro-batch left behind.  The order must be
     total (unique per key) for the result to be deterministic.  Key columns must
-    not be null; map a nullable key to a non-null surrogate first.
+    not be null; map a nullable key to a non-null surrogate first.  ``bounds`` is an
+    optional known (min, max) range of the bucket basis, saving one small job.
     """
     if not keys:
         # One global order: a constant key keeps the code below uniform.
         df = df.withColumn("_all", F.lit(0))
         carried = None if carried is None else carried.withColumn("_all", F.lit(0))
         return running_total(df, ["_all"], order, out, value, carried, carried_col,
-                             basis, buckets).drop("_all")
+                             basis, buckets, bounds).drop("_all")
     amount = F.lit(1).cast("bigint") if value is None else (
         F.col(value) if isinstance(value, str) else value).cast("bigint")
-    tagged = order_buckets(df.withColumn("_amount", amount), order, basis, buckets)
+    tagged = order_buckets(df.withColumn("_amount", amount), order, basis, buckets, bounds)
 
     within = (Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

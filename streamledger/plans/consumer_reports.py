@@ -110,3 +110,22 @@ s AS (SELECT DISTINCT group_id, topic, sentinel FROM consumers WHERE sentinel IS
 SELECT s.group_id, d.topic, d.part_id, d.log_offset, d.msg_value
 FROM d JOIN s ON d.topic = s.topic AND d.msg_value = s.sentinel WHERE {SQL_ACCEPTED}
 """
+
+
+def _retained_cte() -> str:
+    from streamledger.plans.log_reports import RETAINED_LOG_SQL
+    return RETAINED_LOG_SQL
+
+
+EXPIRED_RESTART_SQL = "WITH kept AS (" + _retained_cte() + "), " + _SQL_COMMITS + """,
+f AS (SELECT topic, part_id, min(log_offset) AS first_retained FROM kept GROUP BY ALL),
+x AS (SELECT c.group_id, c.topic, c.part_id, c.next_offset,
+             coalesce(f.first_retained, h.end_offset) AS earliest, h.end_offset AS latest
+      FROM c JOIN h USING (topic, part_id) LEFT JOIN f USING (topic, part_id))
+SELECT group_id, topic, part_id, next_offset, earliest, latest,
+       CASE WHEN next_offset < earliest THEN 'expired'
+            WHEN next_offset > latest THEN 'ahead' ELSE 'ok' END AS status,
+       CAST(CASE WHEN next_offset < earliest THEN earliest - next_offset ELSE 0 END AS BIGINT)
+         AS lost
+FROM x
+"""

@@ -240,3 +240,9 @@ TOTAL_COUNT_SQL = f"""
 WITH d AS ({SQL_DECODED_LOG})
 SELECT topic, msg_key, count(*) AS n FROM d WHERE {SQL_ACCEPTED} GROUP BY topic, msg_key
 """
+
+
+APPROX_DISTINCT_KEYS_SQL = """
+SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT raw_key) AS keys
+FROM wire_log GROUP BY ALL
+"""
