@@ -45,6 +45,19 @@ def default_basis(df: DataFrame, order: Sequence[str]) -> Column:
     return F.col(first).cast("bigint")
 
 
+def basis_bounds(df: DataFrame, order: Sequence[str],
+                 basis: Column | None = None) -> tuple[int, int] | None:
+    """(min, max) of the bucket basis, for sizing buckets from a cheap input.
+
+    Pass the raw table (before de-duplication, decoding or filters): any range
+    works for correctness, since buckets are monotone whatever the bounds, and
+    Spark then reads just one column for it.
+    """
+    basis = default_basis(df, order) if basis is None else basis
+    lo, hi = df.select(basis.alias("_basis")).agg(F.min("_basis"), F.max("_basis")).first()
+    return None if lo is None else (lo, hi)
+
+
 def order_buckets(df: DataFrame, order: Sequence[str], basis: Column | None = None,
                   buckets: int | None = None,
                   bounds: tuple[int, int] | None = None) -> DataFrame:
@@ -111,7 +124,8 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  cols: Sequence[str], prefix: str = "prev_", basis: Column | None = None,
-                 buckets: int | None = None) -> DataFrame:
+                 buckets: int | None = None,
+                 bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``prefix + c`` holding column ``c`` of the previous row of the same key.
 
     The previous row in ``order`` may sit in an earlier bucket; each bucket's last
@@ -120,7 +134,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the first row of a key.
     """
     carry = list(dict.fromkeys([*order, *cols]))
-    tagged = order_buckets(df, order, basis, buckets)
+    tagged = order_buckets(df, order, basis, buckets, bounds)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
     local = tagged.select(
         "*", F.row_number().over(within).alias("_rn"),
@@ -140,7 +154,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def sequence_numbers(df: DataFrame, order: Sequence[str], out: str = "seq",
                      base: int = 0, keys: Sequence[str] = (),
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int | None = None,
+                     bounds: tuple[int, int] | None = None) -> DataFrame:
     """Number rows base + 1, base + 2, ... without gaps in ``order`` (per key if given)."""
-    numbered = running_total(df, list(keys), order, out, buckets=buckets)
+    numbered = running_total(df, list(keys), order, out, buckets=buckets, bounds=bounds)
     return numbered.withColumn(out, F.col(out) + F.lit(base).cast("bigint"))

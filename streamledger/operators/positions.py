@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.operators.ordered import previous_row
+from streamledger.operators.ordered import basis_bounds, previous_row
 from streamledger.operators.records import dedup_identities
 
 PARTITION = ["topic", "part_id"]
@@ -24,7 +24,8 @@ def offset_bounds(log: DataFrame) -> DataFrame:
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Every maximal run of missing offsets between two present offsets."""
     offsets = dedup_identities(log.select("topic", "part_id", "log_offset"))
-    with_prev = previous_row(offsets, PARTITION, ["log_offset"], [])
+    with_prev = previous_row(offsets, PARTITION, ["log_offset"], [],
+                             bounds=basis_bounds(log, ["log_offset"]))
     return (with_prev.filter(F.col("log_offset") - F.col("prev_log_offset") > 1)
             .select(*PARTITION,
                     (F.col("prev_log_offset") + 1).alias("gap_start"),

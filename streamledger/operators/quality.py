@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
-from streamledger.operators.ordered import previous_row
+from streamledger.operators.ordered import basis_bounds, previous_row
 from streamledger.operators.records import dedup_identities
 from streamledger.sources.wire import IDENTITY, WIRE_COLUMNS
 
@@ -27,7 +27,8 @@ def producer_retries(log: DataFrame) -> DataFrame:
     """Records repeating the previous record of their partition: same key, value, producer time."""
     records = dedup_identities(log.select(*IDENTITY, "create_ts", "raw_key", "raw_value"))
     with_prev = previous_row(records, PARTITION, ["log_offset"],
-                             ["raw_key", "raw_value", "create_ts"])
+                             ["raw_key", "raw_value", "create_ts"],
+                             bounds=basis_bounds(log, ["log_offset"]))
     same = (F.col("prev_log_offset").isNotNull()
             & F.col("raw_key").eqNullSafe(F.col("prev_raw_key"))
             & F.col("raw_value").eqNullSafe(F.col("prev_raw_value"))

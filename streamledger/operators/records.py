@@ -15,10 +15,13 @@ REJECT_REASONS = ["null_value", "bad_value", "bad_key"]
 def dedup_identities(log: DataFrame) -> DataFrame:
     """One row per (topic, part_id, log_offset); repeated copies collapse.
 
-    Copies of an identity are byte-identical, so which one survives does not
-    matter.  The aggregation is partial, so copies collapse before the shuffle.
+    Re-delivered copies of an identity are byte-identical (rows that differ are
+    conflicts, reported by the wire validation job), so a plain ``distinct``
+    collapses them.  Unlike keeping the first row per identity, it runs as a
+    hash aggregation even with binary columns, and it is partial: copies
+    collapse on each task before the shuffle.
     """
-    return log.dropDuplicates(IDENTITY)
+    return log.distinct()
 
 
 def reject_reason(raw_key: Column, raw_value: Column, msg_key: Column,
