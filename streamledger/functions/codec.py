@@ -14,8 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
-INT32_MIN = -(2 ** 31)
-INT32_MAX = 2 ** 31 - 1
 
 
 def _col(c: Column | str) -> Column:
@@ -29,16 +27,14 @@ def is_int_text(raw: Column | str) -> Column:
 
 
 def decode_int(raw: Column | str) -> Column:
-    """Decode decimal-text bytes to INT; null when null or not decodable."""
-    text = _col(raw).cast("string")
-    negative = text.startswith("-")
-    digits = F.regexp_replace(text, r"\A[+-]?0*", "")
-    # At most ten significant digits can fit; longer text (even 12 KB) is out of range.
-    magnitude = F.when(F.length(digits) == 0, F.lit(0).cast("bigint")).when(
-        F.length(digits) <= 10, digits.try_cast("bigint"))
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    return F.when(
-        is_int_text(raw) & value.between(INT32_MIN, INT32_MAX), value.cast("int"))
+    """Decode decimal-text bytes to INT; null when null or not decodable.
+
+    After the guard only a sign and ASCII digits remain, and the checked cast
+    handles leading zeros and returns null outside the 32-bit range, however
+    long the text.  Two cheap operations per field keep the expression small
+    when Catalyst inlines it into filters.
+    """
+    return F.when(is_int_text(raw), _col(raw).cast("string").try_cast("int"))
 
 
 def encode_int(value: Column | str) -> Column:
