@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
 from streamledger.operators.ordered import basis_bounds, running_total
-from streamledger.operators.records import decode_records, dedup_identities, is_poison
+from streamledger.operators.records import decodable, decode_records, dedup_identities, is_poison
 from streamledger.sources.wire import IDENTITY
 
 PARTITION = ["topic", "part_id"]
@@ -22,7 +22,7 @@ SINK_COLUMNS = ["group_id", "batch_id", "topic", "part_id", "log_offset", "msg_k
 
 def _countable(log: DataFrame) -> DataFrame:
     """Decoded log identities with a flag: accepted and not poison."""
-    decoded = decode_records(dedup_identities(log))
+    decoded = decode_records(decodable(log))
     return decoded.select(*IDENTITY, (F.col("reason").isNull() & ~is_poison()).alias("countable"))
 
 

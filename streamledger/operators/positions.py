@@ -135,7 +135,8 @@ def start_offsets(consumers: DataFrame, progress: DataFrame, heads: DataFrame,
 def backlog(progress: DataFrame, log: DataFrame) -> DataFrame:
     """Records each group still has to read: committed offset up to the log's end."""
     commits = current_commits(progress).select(*GROUP_PARTITION, "next_offset")
-    records = dedup_identities(log)
+    records = dedup_identities(log.select(*PARTITION, "log_offset", "ts", "raw_key",
+                                          "raw_value"))
     return (records.join(commits, PARTITION)
             .filter(F.col("log_offset") >= F.col("next_offset"))
             .select("group_id", "topic", "part_id", "log_offset", "ts", "raw_key", "raw_value"))

@@ -18,7 +18,7 @@ def late_producers(log: DataFrame, threshold_us: int = 3_600_000_000) -> DataFra
     delay = epoch_micros("ts") - epoch_micros("create_ts")
     kind = (F.when(F.col("delay_us") > threshold_us, F.lit("late"))
             .when(F.col("delay_us") < 0, F.lit("ahead")))
-    return (dedup_identities(log).withColumn("delay_us", delay)
+    return (dedup_identities(log.select(*IDENTITY, "ts", "create_ts")).withColumn("delay_us", delay)
             .withColumn("kind", kind).filter(F.col("kind").isNotNull())
             .select(*IDENTITY, "ts", "create_ts", "delay_us", "kind"))
 

@@ -67,15 +67,23 @@ def rekey_constant(decoded: DataFrame, state_key: Column | None = None) -> DataF
                           F.struct("msg_key", "msg_value").alias("payload"))
 
 
+def decodable(log: DataFrame, *extra: str) -> DataFrame:
+    """Identities once, with only the columns decoding needs (plus ``extra``).
+
+    Projecting before the de-duplication lets Parquet skip the other columns.
+    """
+    return dedup_identities(log.select(*IDENTITY, *extra, "raw_key", "raw_value"))
+
+
 def route_malformed(log: DataFrame) -> DataFrame:
     """The reject table: every identity that cannot be decoded, with its reason."""
-    decoded = decode_records(dedup_identities(log))
+    decoded = decode_records(decodable(log))
     return rejected_records(decoded).select(*IDENTITY, "raw_key", "raw_value", "reason")
 
 
 def decode_summary(log: DataFrame) -> DataFrame:
     """Per topic: records, accepted, null keys, poison and rejects by reason."""
-    decoded = decode_records(dedup_identities(log))
+    decoded = decode_records(decodable(log))
     ok = F.col("reason").isNull()
     return decoded.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
@@ -90,7 +98,7 @@ def sentinel_matches(log: DataFrame, consumers: DataFrame) -> DataFrame:
     """Accepted records whose value equals a consumer group's configured sentinel."""
     sentinels = (consumers.filter(F.col("sentinel").isNotNull())
                  .select("group_id", "topic", "sentinel").distinct())
-    accepted = accepted_records(decode_records(dedup_identities(log)))
+    accepted = accepted_records(decode_records(decodable(log)))
     return (accepted.join(sentinels, (accepted.topic == sentinels.topic)
                           & (accepted.msg_value == sentinels.sentinel))
             .select("group_id", accepted.topic, "part_id", "log_offset", "msg_value"))

@@ -232,7 +232,7 @@ SELECT topic, part_id, log_offset, raw_key, raw_value, reason FROM x WHERE reaso
 def total_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages per topic and message key: the final counting state."""
     decoded = records.accepted_records(
-        records.decode_records(records.dedup_identities(read_wire_log(spark, data_dir))))
+        records.decode_records(records.decodable(read_wire_log(spark, data_dir))))
     return decoded.groupBy("topic", "msg_key").agg(F.count(F.lit(1)).alias("n"))
 
 
