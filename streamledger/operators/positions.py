@@ -140,3 +140,35 @@ def backlog(progress: DataFrame, log: DataFrame) -> DataFrame:
     return (records.join(commits, PARTITION)
             .filter(F.col("log_offset") >= F.col("next_offset"))
             .select("group_id", "topic", "part_id", "log_offset", "ts", "raw_key", "raw_value"))
+
+
+def commit_regressions(progress: DataFrame) -> DataFrame:
+    """Commits whose next_offset is below the previous commit of the same group and partition.
+
+    A backwards move means the group was reset or the log was recreated; records
+    between the two offsets are read twice.  Commits are ordered by batch id.
+    """
+    per_batch = (progress.groupBy(*GROUP_PARTITION, "batch_id")
+                 .agg(F.max("next_offset").alias("next_offset")))
+    with_prev = previous_row(per_batch, GROUP_PARTITION, ["batch_id"], ["next_offset"],
+                             bounds=basis_bounds(progress, ["batch_id"]))
+    return (with_prev.filter(F.col("next_offset") < F.col("prev_next_offset"))
+            .select(*GROUP_PARTITION, "batch_id", "next_offset",
+                    F.col("prev_batch_id").alias("previous_batch_id"),
+                    F.col("prev_next_offset").alias("previous_offset"),
+                    (F.col("prev_next_offset") - F.col("next_offset")).alias("rewound")))
+
+
+def head_consistency(heads: DataFrame, log: DataFrame) -> DataFrame:
+    """Each partition's head against its records: ok, behind (head at or below a held
+    offset), or missing (records but no head row)."""
+    ends = log_heads(heads)
+    held = offset_bounds(log)
+    joined = ends.join(held, PARTITION, "full_outer")
+    status = (F.when(F.col("end_offset").isNull(), F.lit("missing"))
+              .when(F.col("latest").isNotNull() & (F.col("end_offset") < F.col("latest")),
+                    F.lit("behind"))
+              .otherwise(F.lit("ok")))
+    return joined.select(*PARTITION, "end_offset", "earliest", "latest",
+                         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                         status.alias("status"))

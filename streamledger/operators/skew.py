@@ -57,3 +57,18 @@ def distinct_keys_per_day(log: DataFrame, rsd: float = 0.02, exact_below: int =
             .select("topic", "day",
                     F.when(F.col("approx") < exact_below, F.coalesce("exact", F.lit(0)))
                     .otherwise(F.col("approx")).cast("bigint").alias("keys")))
+
+
+def partition_skew(log: DataFrame) -> DataFrame:
+    """Per topic: partitions with records, the largest partition's records and share,
+    and the ratio of the largest to the mean (1.0 means perfectly even)."""
+    per_partition = (dedup_identities(log.select("topic", "part_id", "log_offset"))
+                     .groupBy("topic", "part_id").agg(F.count(F.lit(1)).alias("records")))
+    return (per_partition.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("partitions"),
+                 F.sum("records").alias("records"),
+                 F.max("records").alias("largest"))
+            .select("topic", "partitions", "records", "largest",
+                    (F.col("largest") / F.col("records")).alias("largest_share"),
+                    (F.col("largest") * F.col("partitions") / F.col("records"))
+                    .alias("max_to_mean")))

@@ -129,3 +129,39 @@ SELECT group_id, topic, part_id, next_offset, earliest, latest,
          AS lost
 FROM x
 """
+
+
+def commit_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that move a group's position backwards (resets, recreated logs)."""
+    return positions.commit_regressions(read_table(spark, data_dir, "consumer_progress"))
+
+
+COMMIT_REGRESSION_SQL = """
+WITH b AS (SELECT group_id, topic, part_id, batch_id, max(next_offset) AS next_offset
+           FROM consumer_progress GROUP BY ALL),
+p AS (SELECT *, lag(batch_id) OVER w AS previous_batch_id,
+             lag(next_offset) OVER w AS previous_offset
+      FROM b WINDOW w AS (PARTITION BY group_id, topic, part_id ORDER BY batch_id))
+SELECT group_id, topic, part_id, batch_id, next_offset, previous_batch_id, previous_offset,
+       previous_offset - next_offset AS rewound
+FROM p WHERE next_offset < previous_offset
+"""
+
+
+def head_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's head row against the offsets its log holds."""
+    return positions.head_consistency(read_table(spark, data_dir, "log_heads"),
+                                      read_wire_log(spark, data_dir))
+
+
+HEAD_CONSISTENCY_SQL = """
+WITH h AS (SELECT DISTINCT ON (topic, part_id) topic, part_id, end_offset FROM log_heads),
+b AS (SELECT topic, part_id, min(log_offset) AS earliest, max(log_offset) + 1 AS latest,
+             count(DISTINCT log_offset) AS records FROM wire_log GROUP BY ALL)
+SELECT coalesce(h.topic, b.topic) AS topic, coalesce(h.part_id, b.part_id) AS part_id,
+       h.end_offset, b.earliest, b.latest, coalesce(b.records, 0) AS records,
+       CASE WHEN h.end_offset IS NULL THEN 'missing'
+            WHEN b.latest IS NOT NULL AND h.end_offset < b.latest THEN 'behind'
+            ELSE 'ok' END AS status
+FROM h FULL OUTER JOIN b ON h.topic = b.topic AND h.part_id = b.part_id
+"""

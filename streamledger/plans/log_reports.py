@@ -246,3 +246,18 @@ APPROX_DISTINCT_KEYS_SQL = """
 SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT raw_key) AS keys
 FROM wire_log GROUP BY ALL
 """
+
+
+def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's records spread over its partitions."""
+    return skew.partition_skew(read_wire_log(spark, data_dir))
+
+
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, part_id, count(DISTINCT log_offset) AS records FROM wire_log
+           GROUP BY ALL)
+SELECT topic, count(*) AS partitions, sum(records) AS records, max(records) AS largest,
+       max(records) / sum(records) AS largest_share,
+       max(records) * count(*) / sum(records) AS max_to_mean
+FROM p GROUP BY topic
+"""
