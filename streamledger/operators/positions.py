@@ -172,3 +172,27 @@ def head_consistency(heads: DataFrame, log: DataFrame) -> DataFrame:
     return joined.select(*PARTITION, "end_offset", "earliest", "latest",
                          F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                          status.alias("status"))
+
+
+class ExpiredOffsetsError(RuntimeError):
+    """A group's checkpoint points at offsets that retention already removed."""
+
+
+def guard_restart(status: DataFrame, group_id: str, allow_skip: bool = False) -> DataFrame:
+    """Start offsets for one group from :func:`restart_check`, or fail on expired ones.
+
+    Without ``allow_skip`` an expired partition stops the start with an error
+    naming the partitions and the records lost.  With it, expired partitions
+    restart at their earliest retained offset and the others at their commit.
+    Only the group's per-partition status rows reach the driver.
+    """
+    rows = status.filter(F.col("group_id") == group_id)
+    expired = rows.filter(F.col("status") == "expired").select(
+        "topic", "part_id", "lost").collect()
+    if expired and not allow_skip:
+        lost = ", ".join(f"{r.topic}/{r.part_id} ({r.lost} lost)" for r in expired)
+        raise ExpiredOffsetsError(f"group {group_id}: checkpoint offsets expired in {lost}")
+    return rows.select(
+        "group_id", "topic", "part_id",
+        F.when(F.col("status") == "expired", F.col("earliest"))
+        .otherwise(F.col("next_offset")).alias("start_offset"))

@@ -190,3 +190,26 @@ def test_publish_round_trip_appends_dense_offsets(spark, tmp_path):
 
 def test_work_folders_are_fresh_per_run(spark):
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
+
+
+def test_commit_regressions_by_hand(spark):
+    progress = spark.createDataFrame(
+        [("g", "t", 0, b, o, T0) for b, o in [(1, 10), (2, 20), (3, 5), (3, 5), (4, 30),
+                                              (5, 25)]],
+        "group_id string, topic string, part_id int, batch_id bigint, next_offset bigint, "
+        "committed_ts timestamp")
+    got = sorted((r.batch_id, r.previous_offset, r.rewound)
+                 for r in positions.commit_regressions(progress).collect())
+    assert got == [(3, 20, 15), (5, 30, 5)]
+
+
+def test_guard_restart_fails_or_skips(spark):
+    import pytest
+    status = spark.createDataFrame(
+        [("g", "t", 0, 80, 89, 109, "expired", 9), ("g", "t", 1, 95, 89, 109, "ok", 0)],
+        "group_id string, topic string, part_id int, next_offset bigint, earliest bigint, "
+        "latest bigint, status string, lost bigint")
+    with pytest.raises(positions.ExpiredOffsetsError, match="9 lost"):
+        positions.guard_restart(status, "g")
+    starts = positions.guard_restart(status, "g", allow_skip=True).collect()
+    assert sorted((r.part_id, r.start_offset) for r in starts) == [(0, 89), (1, 95)]
