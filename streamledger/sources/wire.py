@@ -67,6 +67,21 @@ def wire_stream(spark: SparkSession, log_dir: str, file_glob: str | None = None,
     return df
 
 
+def from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Keep records at or after each partition's start offset (batch or stream).
+
+    ``starts`` has one row per (topic, part_id) with ``start_offset``, for example
+    from resolved start positions saved beside a checkpoint.  It is bounded by the
+    number of log partitions, so it is broadcast; partitions without a start row
+    are not read.
+    """
+    bounds = F.broadcast(starts.select("topic", "part_id", "start_offset"))
+    return (log.join(bounds, ["topic", "part_id"])
+            .filter(F.col("log_offset") >= F.col("start_offset"))
+            .drop("start_offset")
+            .select(*WIRE_COLUMNS))
+
+
 def kafka_wire_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None,
