@@ -152,6 +152,28 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
           .alias(prefix + c) for c in carry])
 
 
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+               out: str, basis: Column | None = None, buckets: int | None = None,
+               bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``out`` = largest ``value`` among earlier rows of the same key in ``order``.
+
+    Null for a key's first row.  Same bucketing as :func:`running_total`: a window
+    inside each bucket, and the maxima of earlier buckets from the small
+    (key, bucket) table.
+    """
+    tagged = order_buckets(df, order, basis, buckets, bounds)
+    earlier = (Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = tagged.withColumn("_local_max", F.max(value).over(earlier))
+    peaks = tagged.groupBy(*keys, BUCKET).agg(F.max(value).alias("_peak"))
+    before = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(
+        BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    prior = peaks.select(*keys, BUCKET, F.max("_peak").over(before).alias("_prior_max"))
+    joined = local.join(prior, [*keys, BUCKET])
+    return (joined.withColumn(out, F.greatest("_local_max", "_prior_max"))
+            .drop("_local_max", "_prior_max", BUCKET))
+
+
 def sequence_numbers(df: DataFrame, order: Sequence[str], out: str = "seq",
                      base: int = 0, keys: Sequence[str] = (),
                      buckets: int | None = None,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
-from streamledger.operators.ordered import basis_bounds, previous_row
+from streamledger.operators.ordered import basis_bounds, max_before, previous_row
 from streamledger.operators.records import dedup_identities
 from streamledger.sources.wire import IDENTITY, WIRE_COLUMNS
 
@@ -65,3 +65,39 @@ def wire_violations(log: DataFrame, topics: DataFrame) -> DataFrame:
               .when(F.col("versions") > 1, F.lit("conflict")))
     return (checked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select(*IDENTITY, "ts", "reason").distinct())
+
+
+# Rows per file are numbered below this; file numbers go in the bits above it.
+_ROWS_PER_FILE = 1 << 40
+
+
+def landing_positions(landed: DataFrame) -> DataFrame:
+    """Identity plus a landing position: file order (modification time, path), then row.
+
+    Expects the ``_metadata`` columns ``file_modification_time``, ``file_path`` and
+    ``row_index`` selected as ``landed_ts``, ``landed_file`` and ``landed_row``.
+    Each identity keeps its first landing; later copies are re-deliveries.
+    """
+    # One row per landed file: numbering them in one task is bounded by the listing.
+    files = (landed.select("landed_ts", "landed_file").distinct()
+             .withColumn("file_no", F.row_number().over(
+                 Window.orderBy("landed_ts", "landed_file")) - 1))
+    positioned = (landed.join(files, ["landed_ts", "landed_file"])
+                  .withColumn("landing_pos", F.col("file_no") * _ROWS_PER_FILE
+                              + F.col("landed_row")))
+    return positioned.groupBy(*IDENTITY).agg(F.min("landing_pos").alias("landing_pos"))
+
+
+def late_arrivals(positions: DataFrame) -> DataFrame:
+    """Records that landed after a higher offset of their partition had already landed.
+
+    ``offsets_behind`` is how far below the highest earlier-landed offset the record
+    sits: the reorder distance a consumer counting in offset order must absorb.
+    """
+    lo, hi = positions.agg(F.min("landing_pos"), F.max("landing_pos")).first()
+    bounds = None if lo is None else (lo, hi)
+    with_max = max_before(positions, PARTITION, ["landing_pos"], "log_offset",
+                          "max_offset_before", basis=F.col("landing_pos"), bounds=bounds)
+    return (with_max.filter(F.col("max_offset_before") > F.col("log_offset"))
+            .select(*IDENTITY, "landing_pos", "max_offset_before",
+                    (F.col("max_offset_before") - F.col("log_offset")).alias("offsets_behind")))

@@ -261,3 +261,13 @@ SELECT topic, count(*) AS partitions, sum(records) AS records, max(records) AS l
        max(records) * count(*) / sum(records) AS max_to_mean
 FROM p GROUP BY topic
 """
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that landed after later offsets of their partition, and how far behind."""
+    landed = read_table(spark, data_dir, "wire_log").select(
+        "topic", "part_id", "log_offset",
+        F.col("_metadata.file_modification_time").alias("landed_ts"),
+        F.col("_metadata.file_path").alias("landed_file"),
+        F.col("_metadata.row_index").alias("landed_row"))
+    return quality.late_arrivals(quality.landing_positions(landed))

@@ -213,3 +213,24 @@ def test_guard_restart_fails_or_skips(spark):
         positions.guard_restart(status, "g")
     starts = positions.guard_restart(status, "g", allow_skip=True).collect()
     assert sorted((r.part_id, r.start_offset) for r in starts) == [(0, 89), (1, 95)]
+
+
+def test_late_arrivals_by_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+    got = {(r.topic, r.part_id, r.log_offset): r.offsets_behind
+           for r in log_reports.late_arrival_report(spark, sf001).collect()}
+    table = pq.read_table(f"{sf001}/wire_log.parquet",
+                          columns=["topic", "part_id", "log_offset"]).to_pylist()
+    first_seen, expect, peak = set(), {}, {}
+    for row in table:
+        ident = (row["topic"], row["part_id"], row["log_offset"])
+        if ident in first_seen:
+            continue
+        first_seen.add(ident)
+        part = ident[:2]
+        top = peak.get(part)
+        if top is not None and top > ident[2]:
+            expect[ident] = top - ident[2]
+        peak[part] = ident[2] if top is None else max(top, ident[2])
+    assert got == expect
+    assert expect
