@@ -57,21 +57,14 @@ def current_commits(progress: DataFrame) -> DataFrame:
                     "commits"))
 
 
-def merge_commits(current: DataFrame, new_commits: DataFrame) -> DataFrame:
-    """Upsert new commit rows into a current-progress table.
+def merge_commits(commit_log: DataFrame, new_commits: DataFrame) -> DataFrame:
+    """Upsert new commit rows: the current-progress table of the merged commit log.
 
-    ``current`` has the columns of :func:`current_commits`; ``new_commits`` has
-    consumer-progress columns.  A commit only replaces the current one when it
-    has a higher (batch_id, next_offset); ``commits`` counts batch ids not seen
-    before as long as commits arrive in batch order.
+    The commit log (consumer-progress rows) is the source of truth and the
+    progress table is derived from it, so merging batches of commits in any
+    order, or the same batch twice, gives the same table, ``commits`` included.
     """
-    incoming = current_commits(new_commits)
-    both = current.unionByName(incoming)
-    return (both.groupBy(*GROUP_PARTITION)
-            .agg(F.max(F.struct("batch_id", "next_offset", "committed_ts")).alias("cur"),
-                 F.max("commits").alias("commits"))
-            .select(*GROUP_PARTITION, "cur.batch_id", "cur.next_offset", "cur.committed_ts",
-                    "commits"))
+    return current_commits(commit_log.unionByName(new_commits))
 
 
 def consumer_lag(progress: DataFrame, heads: DataFrame, log: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from streamledger.operators import positions, quality, records, retention, skew
 from streamledger.plans.common import RETENTION_AS_OF, SQL_ACCEPTED, SQL_DECODED_LOG
 from streamledger.sources.tables import read_table
 from streamledger.sources.wire import read_wire_log
+from streamledger.workspace import new_run_dir
 
 
 def offset_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +140,23 @@ FROM wire_log GROUP BY topic, part_id, log_offset HAVING count(*) > 1
 """
 
 
+def quarantine_violations(log: DataFrame, topics: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write rows that fail validation, whole and with their reason, to a quarantine table.
+
+    Returns the violation report (identity, ts, reason) read back from it.
+    """
+    report = quality.wire_violations(log, topics)
+    bad = (log.distinct().join(report, ["topic", "part_id", "log_offset", "ts"], "inner"))
+    bad.write.mode("append").parquet(quarantine_dir)
+    return (log.sparkSession.read.parquet(quarantine_dir)
+            .select("topic", "part_id", "log_offset", "ts", "reason").distinct())
+
+
 def wire_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows that break the topic catalogue or the log rules, with the reason."""
-    return quality.wire_violations(read_wire_log(spark, data_dir),
-                                   read_table(spark, data_dir, "topics"))
+    """Landed rows that break the topic catalogue or the log rules, quarantined with the reason."""
+    return quarantine_violations(read_wire_log(spark, data_dir),
+                                 read_table(spark, data_dir, "topics"),
+                                 f"{new_run_dir(spark, 'wire_validation')}/quarantine")
 
 
 WIRE_VALIDATION_SQL = """

@@ -234,3 +234,30 @@ def test_late_arrivals_by_brute_force(spark, sf001):
         peak[part] = ident[2] if top is None else max(top, ident[2])
     assert got == expect
     assert expect
+
+
+def test_commit_merge_is_order_insensitive_and_idempotent(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/consumer_progress.parquet")
+    first, second = log.filter("batch_id % 2 = 0"), log.filter("batch_id % 2 = 1")
+    whole = sorted(positions.current_commits(log).collect())
+    one_way = positions.merge_commits(first, second)
+    other_way = positions.merge_commits(second, first)
+    twice = positions.merge_commits(log, log)
+    assert sorted(one_way.collect()) == sorted(other_way.collect()) == whole
+    assert sorted(twice.collect()) == whole
+
+
+def test_wire_validation_quarantines_bad_rows(spark, tmp_path):
+    topics = spark.createDataFrame(
+        [("t", 2, -1, 86_400_000, "delete", T0)],
+        "topic string, partitions int, retention_ms bigint, segment_ms bigint, "
+        "cleanup_policy string, created_ts timestamp")
+    rows = [("t", 0, 1, T0, T0, b"1", b"1"), ("t", 0, 1, T0, T0, b"1", b"1"),
+            ("T", 0, 2, T0, T0, b"1", b"1"), ("t", 5, 3, T0, T0, b"1", b"1"),
+            ("t", 1, -4, T0, T0, b"1", b"1"), ("t", 1, 9, T0, T0, b"1", b"2"),
+            ("t", 1, 9, T0, T0, b"1", b"3")]
+    got = log_reports.quarantine_violations(_log(spark, rows), topics, str(tmp_path / "q"))
+    assert sorted((r.topic, r.part_id, r.log_offset, r.reason) for r in got.collect()) == [
+        ("T", 0, 2, "unknown_topic"), ("t", 1, -4, "bad_offset"), ("t", 1, 9, "conflict"),
+        ("t", 5, 3, "bad_partition")]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == 5
