@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
-from streamledger.operators.ordered import basis_bounds, running_total
+from streamledger.operators.ordered import basis_splits, running_total
 from streamledger.operators.records import decodable, decode_records, dedup_identities, is_poison
 from streamledger.sources.wire import IDENTITY
 
@@ -59,7 +59,7 @@ def count_drift(delivered: DataFrame, log: DataFrame) -> DataFrame:
               .filter(F.col("log_offset") >= F.col("lo"))
               .select(*IDENTITY, F.col("countable").cast("int").alias("add")))
     expected = running_total(scoped, PARTITION, ["log_offset"], "expected", value="add",
-                             bounds=basis_bounds(log, ["log_offset"]))
+                             splits=basis_splits(log, ["log_offset"]))
     return (claims.join(expected.select(*IDENTITY, "expected"), IDENTITY)
             .select(*IDENTITY, "claimed", "expected",
                     (F.col("claimed") - F.col("expected")).alias("drift")))

@@ -2,23 +2,23 @@
 
 A window partitioned by key sends every row of a key to one task, so a hot key
 (or a single global order) would serialise the job.  These operators cut the
-order into buckets first: ``bucket = floor((basis - min) / width)`` where the
-basis is a number that never decreases along the order (the first order column,
-or the microseconds of a timestamp) and the width gives about twice as many
-buckets as shuffle partitions.  A hot key is split over many buckets.
+order into buckets first, on a number that never decreases along the order (the
+first order column, or the microseconds of a timestamp).  Bucket boundaries are
+approximate quantiles of that number, so each bucket holds about the same number
+of rows even when traffic bursts; a hot key is split over many buckets.
 
 Work inside a bucket is an ordinary window; what crosses buckets travels
 through a small table with one row per (key, bucket), bounded by the number of
-keys plus the number of buckets.  Bucket numbers are a pure function of each
-row, so every branch of the plan (and every recomputation after a lost
-executor) agrees on them.
+keys plus the number of buckets.  Boundaries are computed once, on the driver,
+and become literals of the plan, so every branch of the plan (and every
+recomputation after a lost executor) assigns the same buckets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
@@ -45,63 +45,71 @@ def default_basis(df: DataFrame, order: Sequence[str]) -> Column:
     return F.col(first).cast("bigint")
 
 
-def basis_bounds(df: DataFrame, order: Sequence[str],
-                 basis: Column | None = None) -> tuple[int, int] | None:
-    """(min, max) of the bucket basis, for sizing buckets from a cheap input.
+def split_aggregate(basis: Column, buckets: int) -> Column:
+    """Aggregate giving ``buckets - 1`` approximate quantiles of the basis.
 
-    Pass the raw table (before de-duplication, decoding or filters): any range
-    works for correctness, since buckets are monotone whatever the bounds, and
-    Spark then reads just one column for it.
+    The rank error (1 / accuracy) is a tenth of a bucket, so buckets stay within
+    about 10% of equal size.  Use it inside a one-row ``agg`` with other summaries.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 10 * buckets)
+    return F.percentile_approx(basis.cast("double"), probs, accuracy) if probs else F.array()
+
+
+def basis_splits(df: DataFrame, order: Sequence[str], basis: Column | None = None,
+                 buckets: int | None = None) -> list[float]:
+    """Bucket boundaries for ``order``, from one aggregation over ``df``.
+
+    Pass the raw table (before de-duplication, decoding or filters): any
+    boundaries give correct results, because bucket numbers never decrease along
+    the order, and Spark then reads just one column for them.
     """
     basis = default_basis(df, order) if basis is None else basis
-    lo, hi = df.select(basis.alias("_basis")).agg(F.min("_basis"), F.max("_basis")).first()
-    return None if lo is None else (lo, hi)
+    n = 2 * (buckets or _shuffle_partitions(df))
+    row = df.agg(split_aggregate(basis, n).alias("q")).first()
+    return list(row["q"] or [])
 
 
 def order_buckets(df: DataFrame, order: Sequence[str], basis: Column | None = None,
-                  buckets: int | None = None,
-                  bounds: tuple[int, int] | None = None) -> DataFrame:
+                  buckets: int | None = None, splits: Sequence[float] | None = None) -> DataFrame:
     """Tag rows with ``_bucket``, non-decreasing along ``order``.
 
-    Runs one small aggregation (min and max of the basis) to size the buckets,
-    unless ``bounds`` already gives a range that covers the basis.  A null basis
-    goes to bucket -1, before all others.
+    Computes the boundaries with one aggregation unless ``splits`` is given.  A
+    null basis goes to bucket 0, before all others.
     """
     basis = default_basis(df, order) if basis is None else basis
-    n = 2 * (buckets or _shuffle_partitions(df))
-    with_basis = df.withColumn("_basis", basis)
-    lo, hi = bounds if bounds is not None else with_basis.agg(
-        F.min("_basis"), F.max("_basis")).first()
-    if lo is None:
-        return with_basis.withColumn(BUCKET, F.lit(-1).cast("bigint")).drop("_basis")
-    width = max(1, math.ceil((hi - lo + 1) / n))
-    bucket = F.coalesce(F.floor((F.col("_basis") - F.lit(lo)) / F.lit(width)),
-                        F.lit(-1)).cast("bigint")
-    return with_basis.withColumn(BUCKET, bucket).drop("_basis")
+    if splits is None:
+        splits = basis_splits(df, order, basis, buckets)
+    edges = [float("-inf"), *sorted({float(x) for x in splits if x is not None}), float("inf")]
+    if len(edges) < 3:
+        return df.withColumn(BUCKET, F.lit(0).cast("bigint"))
+    with_basis = df.withColumn("_basis", F.coalesce(basis.cast("double"), F.lit(float("-inf"))))
+    bucketed = Bucketizer(splits=edges, inputCol="_basis", outputCol=BUCKET).transform(with_basis)
+    return bucketed.withColumn(BUCKET, F.col(BUCKET).cast("bigint")).drop("_basis")
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   out: str, value: str | Column | None = None,
                   carried: DataFrame | None = None, carried_col: str = "n",
                   basis: Column | None = None, buckets: int | None = None,
-                  bounds: tuple[int, int] | None = None) -> DataFrame:
+                  splits: Sequence[float] | None = None) -> DataFrame:
     """Add ``out`` = running count (or running sum of ``value``) per key in ``order``.
 
     ``carried`` holds a starting total per key (columns ``keys`` + ``carried_col``),
     for example the state a previous micro-batch left behind.  The order must be
     total (unique per key) for the result to be deterministic.  Key columns must
-    not be null; map a nullable key to a non-null surrogate first.  ``bounds`` is an
-    optional known (min, max) range of the bucket basis, saving one small job.
+    not be null; map a nullable key to a non-null surrogate first.  ``splits``
+    are precomputed bucket boundaries (see :func:`basis_splits`), saving one job.
     """
     if not keys:
         # One global order: a constant key keeps the code below uniform.
         df = df.withColumn("_all", F.lit(0))
         carried = None if carried is None else carried.withColumn("_all", F.lit(0))
         return running_total(df, ["_all"], order, out, value, carried, carried_col,
-                             basis, buckets, bounds).drop("_all")
+                             basis, buckets, splits).drop("_all")
     amount = F.lit(1).cast("bigint") if value is None else (
         F.col(value) if isinstance(value, str) else value).cast("bigint")
-    tagged = order_buckets(df.withColumn("_amount", amount), order, basis, buckets, bounds)
+    tagged = order_buckets(df.withColumn("_amount", amount), order, basis, buckets, splits)
 
     within = (Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -125,7 +133,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  cols: Sequence[str], prefix: str = "prev_", basis: Column | None = None,
                  buckets: int | None = None,
-                 bounds: tuple[int, int] | None = None) -> DataFrame:
+                 splits: Sequence[float] | None = None) -> DataFrame:
     """Add ``prefix + c`` holding column ``c`` of the previous row of the same key.
 
     The previous row in ``order`` may sit in an earlier bucket; each bucket's last
@@ -134,7 +142,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the first row of a key.
     """
     carry = list(dict.fromkeys([*order, *cols]))
-    tagged = order_buckets(df, order, basis, buckets, bounds)
+    tagged = order_buckets(df, order, basis, buckets, splits)
     within = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
     local = tagged.select(
         "*", F.row_number().over(within).alias("_rn"),
@@ -154,14 +162,14 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                out: str, basis: Column | None = None, buckets: int | None = None,
-               bounds: tuple[int, int] | None = None) -> DataFrame:
+               splits: Sequence[float] | None = None) -> DataFrame:
     """Add ``out`` = largest ``value`` among earlier rows of the same key in ``order``.
 
     Null for a key's first row.  Same bucketing as :func:`running_total`: a window
     inside each bucket, and the maxima of earlier buckets from the small
     (key, bucket) table.
     """
-    tagged = order_buckets(df, order, basis, buckets, bounds)
+    tagged = order_buckets(df, order, basis, buckets, splits)
     earlier = (Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = tagged.withColumn("_local_max", F.max(value).over(earlier))
@@ -177,7 +185,7 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 def sequence_numbers(df: DataFrame, order: Sequence[str], out: str = "seq",
                      base: int = 0, keys: Sequence[str] = (),
                      buckets: int | None = None,
-                     bounds: tuple[int, int] | None = None) -> DataFrame:
+                     splits: Sequence[float] | None = None) -> DataFrame:
     """Number rows base + 1, base + 2, ... without gaps in ``order`` (per key if given)."""
-    numbered = running_total(df, list(keys), order, out, buckets=buckets, bounds=bounds)
+    numbered = running_total(df, list(keys), order, out, buckets=buckets, splits=splits)
     return numbered.withColumn(out, F.col(out) + F.lit(base).cast("bigint"))

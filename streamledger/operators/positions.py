@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.operators.ordered import basis_bounds, previous_row
+from streamledger.operators.ordered import basis_splits, previous_row
 from streamledger.operators.records import dedup_identities
 
 PARTITION = ["topic", "part_id"]
@@ -25,7 +25,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
     """Every maximal run of missing offsets between two present offsets."""
     offsets = dedup_identities(log.select("topic", "part_id", "log_offset"))
     with_prev = previous_row(offsets, PARTITION, ["log_offset"], [],
-                             bounds=basis_bounds(log, ["log_offset"]))
+                             splits=basis_splits(log, ["log_offset"]))
     return (with_prev.filter(F.col("log_offset") - F.col("prev_log_offset") > 1)
             .select(*PARTITION,
                     (F.col("prev_log_offset") + 1).alias("gap_start"),
@@ -144,7 +144,7 @@ def commit_regressions(progress: DataFrame) -> DataFrame:
     per_batch = (progress.groupBy(*GROUP_PARTITION, "batch_id")
                  .agg(F.max("next_offset").alias("next_offset")))
     with_prev = previous_row(per_batch, GROUP_PARTITION, ["batch_id"], ["next_offset"],
-                             bounds=basis_bounds(progress, ["batch_id"]))
+                             splits=basis_splits(progress, ["batch_id"]))
     return (with_prev.filter(F.col("next_offset") < F.col("prev_next_offset"))
             .select(*GROUP_PARTITION, "batch_id", "next_offset",
                     F.col("prev_batch_id").alias("previous_batch_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
-from streamledger.operators.ordered import basis_bounds, max_before, previous_row
+from streamledger.operators.ordered import basis_splits, max_before, previous_row
 from streamledger.operators.records import dedup_identities
 from streamledger.sources.wire import IDENTITY, WIRE_COLUMNS
 
@@ -28,7 +28,7 @@ def producer_retries(log: DataFrame) -> DataFrame:
     records = dedup_identities(log.select(*IDENTITY, "create_ts", "raw_key", "raw_value"))
     with_prev = previous_row(records, PARTITION, ["log_offset"],
                              ["raw_key", "raw_value", "create_ts"],
-                             bounds=basis_bounds(log, ["log_offset"]))
+                             splits=basis_splits(log, ["log_offset"]))
     same = (F.col("prev_log_offset").isNotNull()
             & F.col("raw_key").eqNullSafe(F.col("prev_raw_key"))
             & F.col("raw_value").eqNullSafe(F.col("prev_raw_value"))
@@ -94,10 +94,8 @@ def late_arrivals(positions: DataFrame) -> DataFrame:
     ``offsets_behind`` is how far below the highest earlier-landed offset the record
     sits: the reorder distance a consumer counting in offset order must absorb.
     """
-    lo, hi = positions.agg(F.min("landing_pos"), F.max("landing_pos")).first()
-    bounds = None if lo is None else (lo, hi)
     with_max = max_before(positions, PARTITION, ["landing_pos"], "log_offset",
-                          "max_offset_before", basis=F.col("landing_pos"), bounds=bounds)
+                          "max_offset_before", basis=F.col("landing_pos"))
     return (with_max.filter(F.col("max_offset_before") > F.col("log_offset"))
             .select(*IDENTITY, "landing_pos", "max_offset_before",
                     (F.col("max_offset_before") - F.col("log_offset")).alias("offsets_behind")))
