@@ -38,17 +38,18 @@ def producer_retries(log: DataFrame) -> DataFrame:
 
 
 def landing_duplicates(log: DataFrame) -> DataFrame:
-    """Identities that landed more than once, and whether all their copies agree."""
+    """Identities that landed more than once, and whether all their copies agree.
+
+    Two hash aggregations, both partial: rows per distinct row version (nulls
+    compare equal), then copies and versions per identity; copies agree exactly
+    when there is one version.
+    """
     fields = ["ts", "create_ts", "raw_key", "raw_value"]
-    aggs = [F.count(F.lit(1)).alias("copies")]
-    for c in fields:
-        aggs += [F.count(c).alias(f"n_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    grouped = log.groupBy(*IDENTITY).agg(*aggs).filter(F.col("copies") > 1)
-    agree = F.lit(True)
-    for c in fields:
-        agree = agree & ((F.col(f"n_{c}") == 0) | (
-            (F.col(f"n_{c}") == F.col("copies")) & (F.col(f"lo_{c}") == F.col(f"hi_{c}"))))
-    return grouped.select(*IDENTITY, "copies", agree.alias("identical"))
+    versions = log.groupBy(*IDENTITY, *fields).agg(F.count(F.lit(1)).alias("rows"))
+    return (versions.groupBy(*IDENTITY)
+            .agg(F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("versions"))
+            .filter(F.col("copies") > 1)
+            .select(*IDENTITY, "copies", (F.col("versions") == 1).alias("identical")))
 
 
 def wire_violations(log: DataFrame, topics: DataFrame) -> DataFrame:
