@@ -75,8 +75,9 @@ _ROWS_PER_FILE = 1 << 40
 def landing_positions(landed: DataFrame) -> DataFrame:
     """Identity plus a landing position: file order (modification time, path), then row.
 
-    Expects the ``_metadata`` columns ``file_modification_time``, ``file_path`` and
-    ``row_index`` selected as ``landed_ts``, ``landed_file`` and ``landed_row``.
+    Expects the identity, ``ts``, and the ``_metadata`` columns
+    ``file_modification_time``, ``file_path`` and ``row_index`` selected as
+    ``landed_ts``, ``landed_file`` and ``landed_row``.
     Each identity keeps its first landing; later copies are re-deliveries.
     """
     # One row per landed file: numbering them in one task is bounded by the listing.
@@ -86,7 +87,7 @@ def landing_positions(landed: DataFrame) -> DataFrame:
     positioned = (landed.join(files, ["landed_ts", "landed_file"])
                   .withColumn("landing_pos", F.col("file_no") * _ROWS_PER_FILE
                               + F.col("landed_row")))
-    return positioned.groupBy(*IDENTITY).agg(F.min("landing_pos").alias("landing_pos"))
+    return positioned.groupBy(*IDENTITY, "ts").agg(F.min("landing_pos").alias("landing_pos"))
 
 
 def late_arrivals(positions: DataFrame) -> DataFrame:
@@ -100,3 +101,27 @@ def late_arrivals(positions: DataFrame) -> DataFrame:
     return (with_max.filter(F.col("max_offset_before") > F.col("log_offset"))
             .select(*IDENTITY, "landing_pos", "max_offset_before",
                     (F.col("max_offset_before") - F.col("log_offset")).alias("offsets_behind")))
+
+
+def reorder_needs(positions: DataFrame) -> DataFrame:
+    """Per topic: records, late arrivals, and the window that would reorder them all.
+
+    ``max_offsets_behind`` is the largest distance below the highest offset of the
+    partition landed before; ``max_seconds_behind`` the largest append-time lag
+    behind the newest record of the partition landed before.  A consumer that
+    holds records back by that many offsets (or seconds) counts every record in
+    offset (or time) order.
+    """
+    timed = positions.withColumn("ts_us", F.unix_micros("ts"))
+    with_offset = max_before(timed, PARTITION, ["landing_pos"], "log_offset", "max_offset_before",
+                             basis=F.col("landing_pos"))
+    both = max_before(with_offset, PARTITION, ["landing_pos"], "ts_us", "max_ts_before",
+                      basis=F.col("landing_pos"))
+    behind = F.greatest(F.col("max_offset_before") - F.col("log_offset"), F.lit(0))
+    lag_s = F.greatest((F.col("max_ts_before") - F.col("ts_us")) / 1e6, F.lit(0.0))
+    return (both.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("max_offset_before") > F.col("log_offset"))
+                 .alias("late_records"),
+                 F.coalesce(F.max(behind), F.lit(0)).cast("bigint").alias("max_offsets_behind"),
+                 F.coalesce(F.max(lag_s), F.lit(0.0)).alias("max_seconds_behind")))

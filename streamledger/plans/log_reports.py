@@ -279,9 +279,18 @@ FROM p GROUP BY topic
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that landed after later offsets of their partition, and how far behind."""
-    landed = read_table(spark, data_dir, "wire_log").select(
-        "topic", "part_id", "log_offset",
+    return quality.late_arrivals(quality.landing_positions(_landed(spark, data_dir)))
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows with their landing file and row, from Parquet's hidden metadata columns."""
+    return read_table(spark, data_dir, "wire_log").select(
+        "topic", "part_id", "log_offset", "ts",
         F.col("_metadata.file_modification_time").alias("landed_ts"),
         F.col("_metadata.file_path").alias("landed_file"),
         F.col("_metadata.row_index").alias("landed_row"))
-    return quality.late_arrivals(quality.landing_positions(landed))
+
+
+def reorder_buffer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the hold-back in offsets and seconds that would put every record in order."""
+    return quality.reorder_needs(quality.landing_positions(_landed(spark, data_dir)))

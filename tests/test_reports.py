@@ -261,3 +261,32 @@ def test_wire_validation_quarantines_bad_rows(spark, tmp_path):
         ("T", 0, 2, "unknown_topic"), ("t", 1, -4, "bad_offset"), ("t", 1, 9, "conflict"),
         ("t", 5, 3, "bad_partition")]
     assert spark.read.parquet(str(tmp_path / "q")).count() == 5
+
+
+def test_reorder_buffer_plan_by_brute_force(spark, sf001):
+    import pyarrow.parquet as pq
+    got = {r.topic: (r.records, r.late_records, r.max_offsets_behind,
+                     round(r.max_seconds_behind, 6))
+           for r in log_reports.reorder_buffer_plan(spark, sf001).collect()}
+    rows = pq.read_table(f"{sf001}/wire_log.parquet",
+                         columns=["topic", "part_id", "log_offset", "ts"]).to_pylist()
+    seen, peak_off, peak_ts, out = set(), {}, {}, {}
+    for row in rows:
+        ident = (row["topic"], row["part_id"], row["log_offset"])
+        if ident in seen:
+            continue
+        seen.add(ident)
+        part, us = ident[:2], row["ts"].timestamp()
+        stats = out.setdefault(ident[0], [0, 0, 0, 0.0])
+        stats[0] += 1
+        if part in peak_off:
+            if peak_off[part] > ident[2]:
+                stats[1] += 1
+            stats[2] = max(stats[2], peak_off[part] - ident[2])
+            stats[3] = max(stats[3], peak_ts[part] - us)
+            peak_off[part] = max(peak_off[part], ident[2])
+            peak_ts[part] = max(peak_ts[part], us)
+        else:
+            peak_off[part], peak_ts[part] = ident[2], us
+    expect = {t: (a, b, c, round(d, 6)) for t, (a, b, c, d) in out.items()}
+    assert got == expect
