@@ -290,3 +290,22 @@ def test_reorder_buffer_plan_by_brute_force(spark, sf001):
             peak_off[part], peak_ts[part] = ident[2], us
     expect = {t: (a, b, c, round(d, 6)) for t, (a, b, c, d) in out.items()}
     assert got == expect
+
+
+def test_consumer_group_runs_from_its_start_offsets(spark, sf0001):
+    from streamledger.operators import counting, records
+    from streamledger.operators.positions import start_offsets
+    from streamledger.sources.wire import from_offsets
+    run = streams.run_consumer_group(spark, sf0001, "replay-check", new_run_dir(spark, "grp"))
+    consumers = spark.read.parquet(f"{sf0001}/consumers.parquet").filter(
+        "group_id = 'replay-check'")
+    log = spark.read.parquet(f"{sf0001}/wire_log.parquet").filter("topic = 'counter.ticks'")
+    starts = start_offsets(consumers, spark.read.parquet(f"{sf0001}/consumer_progress.parquet"),
+                           spark.read.parquet(f"{sf0001}/log_heads.parquet"), log)
+    accepted = records.accepted_records(records.decode_records(
+        records.dedup_identities(from_offsets(log, starts))))
+    expect = (counting.count_in_order(accepted, "global")
+              .filter(~records.is_poison()).select("log_offset", "running_count").collect())
+    got = run.output(spark).select("log_offset", "running_count").collect()
+    assert sorted(got) == sorted(expect)
+    assert len(got) > 0
