@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_passes: float
     # The largest source is used once; its weight sets the budget of all.
     budget = largest / ((largest / everything) ** exponent / norm)
     planned = shares.select("from", (F.pow("share", F.lit(exponent)) / norm).alias("weight"),
-                            F.greatest("held", F.ceil(F.pow("share", F.lit(exponent)) / norm * budget))
+                            F.greatest("held", F.round(F.pow("share", F.lit(exponent)) / norm * budget))
                             .alias("wanted"), "held")
     copies = (rows.join(planned, "from")
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil(F.col("wanted") / F.col("held"))
