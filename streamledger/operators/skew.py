@@ -39,24 +39,16 @@ def heavy_keys(log: DataFrame, fraction: float = 0.01) -> DataFrame:
     return counts.filter(F.col("records") > F.lit(fraction) * total)
 
 
-def distinct_keys_per_day(log: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct non-null raw keys per (topic, UTC day).
+def distinct_keys_per_day(log: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct non-null raw keys per (topic, UTC day), from one sketch each.
 
-    HyperLogLog++ gives the estimate; groups whose estimate is below
-    ``exact_below`` are recounted exactly, so small cardinalities are exact.
+    The sketch stores few values exactly, so small counts are exact.  A leading byte
+    lets it see empty keys, which it would skip otherwise.
     """
-    rows = log.select("topic", utc_day("ts").alias("day"), "raw_key")
-    approx = rows.groupBy("topic", "day").agg(
-        F.approx_count_distinct("raw_key", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") < exact_below).select("topic", "day")
-    exact = (rows.filter(F.col("raw_key").isNotNull())
-             .join(small, ["topic", "day"], "left_semi")
-             .distinct()
-             .groupBy("topic", "day").agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, ["topic", "day"], "left")
-            .select("topic", "day",
-                    F.when(F.col("approx") < exact_below, F.coalesce("exact", F.lit(0)))
-                    .otherwise(F.col("approx")).cast("bigint").alias("keys")))
+    marked = F.concat(F.lit(b"\x01"), F.col("raw_key"))
+    keys = F.hll_sketch_estimate(F.hll_sketch_agg(marked, log2_size))
+    return (log.groupBy("topic", utc_day("ts").alias("day"))
+            .agg(F.coalesce(keys, F.lit(0)).cast("bigint").alias("keys")))
 
 
 def partition_skew(log: DataFrame) -> DataFrame:

@@ -49,19 +49,22 @@ def read_wire_log(spark: SparkSession, data_dir: str, name: str = "wire_log",
 
 def wire_stream(spark: SparkSession, log_dir: str, file_glob: str | None = None,
                 topics: Sequence[str] | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                table: str | None = None) -> DataFrame:
     """A streaming read of a Parquet log folder with the fixed wire schema.
 
-    New files are picked up as they land.  ``file_glob`` selects the files of one
-    table when several live in the folder; ``max_files_per_trigger`` bounds each
-    micro-batch during catch-up.
+    New files are picked up as they land.  ``table`` names one table of several in the
+    folder, be it a single file or a folder of part files; ``file_glob`` selects files
+    by name; ``max_files_per_trigger`` bounds each micro-batch during catch-up.
     """
     reader = spark.readStream.schema(WIRE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(log_dir).select(*WIRE_COLUMNS)
+    # A pattern, because a stream cannot start from the plain path of a single file.
+    path = f"{log_dir.rstrip('/')}/{table}.parque[t]" if table else log_dir
+    df = reader.parquet(path).select(*WIRE_COLUMNS)
     if topics:
         df = df.filter(F.col("topic").isin(list(topics)))
     return df
@@ -71,13 +74,12 @@ def from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Keep records at or after each partition's start offset (batch or stream).
 
     ``starts`` has one row per (topic, part_id) with ``start_offset``, for example
-    from resolved start positions saved beside a checkpoint.  It is bounded by the
-    number of log partitions, so it is broadcast; partitions without a start row
-    are not read.
+    from resolved start positions saved beside a checkpoint.  A partition without a
+    start row, such as one added since, is read from its beginning.
     """
-    bounds = F.broadcast(starts.select("topic", "part_id", "start_offset"))
-    return (log.join(bounds, ["topic", "part_id"])
-            .filter(F.col("log_offset") >= F.col("start_offset"))
+    bounds = starts.select("topic", "part_id", "start_offset")
+    return (log.join(bounds, ["topic", "part_id"], "left")
+            .filter(F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset")))
             .drop("start_offset")
             .select(*WIRE_COLUMNS))
 

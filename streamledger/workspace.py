@@ -2,8 +2,9 @@
 
 On a cluster the shared checkpoint folder is named by ``spark.checkpoint.dir``.
 Jobs read it from the session and create one fresh sub-folder per run, so two
-runs never share or overwrite each other's files.  Only when the setting is
-missing (a local test session) is a private folder created and registered.
+runs never share or overwrite each other's files.  Only in a local
+session without the setting is a private folder created and registered; on a cluster
+other machines could not read it, so there a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="streamledger-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
