@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamledger.operators import positions, records, retention
 from streamledger.plans.common import RETENTION_AS_OF, SQL_ACCEPTED, SQL_DECODED_LOG
 from streamledger.sources.tables import read_table
-from streamledger.sources.wire import read_wire_log
+from streamledger.sources.wire import IDENTITY, read_wire_log
 
 _SQL_COMMITS = """
 c AS (SELECT group_id, topic, part_id,
@@ -52,7 +52,8 @@ FROM c JOIN h USING (topic, part_id)
 def expired_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's checkpoint against the retained log: expired, ok or ahead, and loss."""
     topics = read_table(spark, data_dir, "topics")
-    kept = retention.retained_log(read_wire_log(spark, data_dir), topics, RETENTION_AS_OF)
+    kept = retention.retained_log(read_wire_log(spark, data_dir).select(*IDENTITY, "ts"), topics,
+                                  RETENTION_AS_OF)
     return positions.restart_check(read_table(spark, data_dir, "consumer_progress"),
                                    read_table(spark, data_dir, "log_heads"), kept)
 
