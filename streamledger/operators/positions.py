@@ -57,16 +57,6 @@ def current_commits(progress: DataFrame) -> DataFrame:
                     "commits"))
 
 
-def merge_commits(commit_log: DataFrame, new_commits: DataFrame) -> DataFrame:
-    """Upsert new commit rows: the current-progress table of the merged commit log.
-
-    The commit log (consumer-progress rows) is the source of truth and the
-    progress table is derived from it, so merging batches of commits in any
-    order, or the same batch twice, gives the same table, ``commits`` included.
-    """
-    return current_commits(commit_log.unionByName(new_commits))
-
-
 def consumer_lag(progress: DataFrame, heads: DataFrame, log: DataFrame) -> DataFrame:
     """Offsets and records between each group's current commit and the log's end."""
     commits = current_commits(progress).select(*GROUP_PARTITION, "next_offset")

@@ -8,6 +8,8 @@ from streamledger.operators import positions, records, retention
 from streamledger.plans.common import RETENTION_AS_OF, SQL_ACCEPTED, SQL_DECODED_LOG
 from streamledger.sources.tables import read_table
 from streamledger.sources.wire import IDENTITY, read_wire_log
+from streamledger.streaming.tables import read_if_exists
+from streamledger.workspace import new_run_dir
 
 _SQL_COMMITS = """
 c AS (SELECT group_id, topic, part_id,
@@ -17,9 +19,23 @@ h AS (SELECT DISTINCT ON (topic, part_id) topic, part_id, end_offset FROM log_he
 """
 
 
+def merge_progress(commits: DataFrame, log_dir: str, table_dir: str) -> DataFrame:
+    """Add commits to the commit log and bring the progress table up to it.
+
+    The table follows from the log, so merging commits in any order, or twice, gives the
+    same table.
+    """
+    spark = commits.sparkSession
+    held = read_if_exists(spark, log_dir)
+    (commits.distinct() if held is None else commits.subtract(held)).write.mode("append").parquet(log_dir)
+    positions.current_commits(spark.read.parquet(log_dir)).write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
 def progress_commit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current commit per group and partition, with the number of batches committed."""
-    return positions.current_commits(read_table(spark, data_dir, "consumer_progress"))
+    run = new_run_dir(spark, "progress_commit_merge")
+    return merge_progress(read_table(spark, data_dir, "consumer_progress"), f"{run}/commits", f"{run}/progress")
 
 
 PROGRESS_MERGE_SQL = """

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamledger.operators import audit
 from streamledger.plans.common import SQL_ACCEPTED, SQL_DECODED_LOG
 from streamledger.sources.tables import read_table
 from streamledger.sources.wire import read_wire_log
+from streamledger.streaming.tables import read_if_exists
+from streamledger.workspace import new_run_dir
 
 _SQL_COUNTABLE = f"""
 d AS ({SQL_DECODED_LOG}),
@@ -70,9 +73,26 @@ FROM c GROUP BY ALL HAVING count(*) FILTER (WHERE copies > 1) > 0
 """
 
 
+def merge_into_sink(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Merge delivered rows into the sink table by record identity; the latest written row stays.
+
+    Each merge writes a new version beside the one it read, so a failed merge can be repeated.
+    """
+    spark = rows.sparkSession
+    versions = read_if_exists(spark, table_dir)
+    newest = 0
+    if versions is not None:
+        newest = versions.agg(F.max("version")).first()[0] or 0
+        rows = rows.unionByName(versions.filter(F.col("version") == newest).drop("version"))
+    path = f"{table_dir}/version={newest + 1}"
+    audit.upsert_by_identity(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sink_upsert_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink repaired to one row per record identity, the latest written."""
-    return audit.upsert_by_identity(read_table(spark, data_dir, "delivered"))
+    return merge_into_sink(read_table(spark, data_dir, "delivered"),
+                           new_run_dir(spark, "sink_upsert_by_identity"))
 
 
 SINK_UPSERT_SQL = """

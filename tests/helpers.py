@@ -8,7 +8,7 @@ import math
 import duckdb
 
 LOG_TABLES = ["topics", "consumers", "wire_log", "log_heads", "consumer_progress", "delivered",
-              "sink_lines", "outbox"]
+              "sink_lines", "outbox", "landed_ticks"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -248,17 +248,6 @@ def test_late_arrivals_by_brute_force(spark, sf001):
     assert expect
 
 
-def test_commit_merge_is_order_insensitive_and_idempotent(spark, sf001):
-    log = spark.read.parquet(f"{sf001}/consumer_progress.parquet")
-    first, second = log.filter("batch_id % 2 = 0"), log.filter("batch_id % 2 = 1")
-    whole = sorted(positions.current_commits(log).collect())
-    one_way = positions.merge_commits(first, second)
-    other_way = positions.merge_commits(second, first)
-    twice = positions.merge_commits(log, log)
-    assert sorted(one_way.collect()) == sorted(other_way.collect()) == whole
-    assert sorted(twice.collect()) == whole
-
-
 def test_wire_validation_quarantines_bad_rows(spark, tmp_path):
     topics = spark.createDataFrame(
         [("t", 2, -1, 86_400_000, "delete", T0)],
