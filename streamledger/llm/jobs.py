@@ -62,9 +62,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 def size_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard and a slot for every document; shards hold nearly the same number of bytes."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    checked = docs.withColumn("text_crc32", F.crc32(whole_text().cast("binary")))
-    packed = sharding.pack_by_size(checked, SHARDS, F.octet_length(whole_text()) + 16)
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(whole_text()) + 16).alias("bytes"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"), F.xxhash64(whole_text()).alias("text_hash"))
+    packed = sharding.pack_by_size(docs, SHARDS, F.col("bytes"), same=F.col("text_hash"))
     return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 

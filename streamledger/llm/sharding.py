@@ -44,16 +44,20 @@ def size_splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
     return splitters
 
 
-def pack_by_size(docs: DataFrame, shards: int, size: Column, whole_groups: float = 0.02) -> DataFrame:
+def pack_by_size(docs: DataFrame, shards: int, size: Column, whole_groups: float = 0.02,
+                 same: Column | None = None) -> DataFrame:
     """Add ``size``, ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
+    All columns of a row travel with it.  To place rows without moving their texts, leave the
+    text out and give ``same``, a 64-bit hash of it.
+
     Shards differ in size by little more than a row.  Equal texts stay in one shard if
     together they are at most ``whole_groups`` of a shard; larger groups are spread over
     neighbouring shards.  Null texts are equal to empty ones.  Repeated rows are placed
     one by one.  Shards may stay empty when there are fewer rows than shards.
     """
     row_mask = (1 << ROW_BITS) - 1
-    group = F.xxhash64(whole_text()).bitwiseAND(F.lit(~row_mask))
+    group = (F.xxhash64(whole_text()) if same is None else same).bitwiseAND(F.lit(~row_mask))
     keyed = stored(docs.select(
         F.struct("*").alias("row"), size.cast("long").alias("size"),
         group.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(row_mask))).alias("key")), "sharding")

@@ -166,6 +166,11 @@ def test_shards_have_equal_sizes_and_gapless_slots(docs, nothing):
     assert len(packed) == rows.count() and set(sizes) == set(range(5))
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r["size"] for r in packed)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    # Without the texts, a hash of them places the rows alike.
+    text = F.coalesce("text", F.lit(""))
+    narrow = rows.select("doc_id", (F.octet_length(text) + 16).alias("bytes"), F.xxhash64(text).alias("text_hash"))
+    alike = sharding.pack_by_size(narrow, 5, F.col("bytes"), same=F.col("text_hash")).collect()
+    assert Counter((r.doc_id, r.shard, r.slot) for r in alike) == Counter((r.doc_id, r.shard, r.slot) for r in packed)
     assert sharding.pack_by_size(nothing, 5, F.lit(1)).count() == 0
 
 
