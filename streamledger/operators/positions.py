@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.operators.ordered import basis_splits, previous_row
-from streamledger.operators.records import dedup_identities
+from streamledger.operators.records import dedup_identities, known_size
 
 PARTITION = ["topic", "part_id"]
 GROUP_PARTITION = ["group_id", "topic", "part_id"]
@@ -62,11 +62,17 @@ def consumer_lag(progress: DataFrame, heads: DataFrame, log: DataFrame) -> DataF
     commits = current_commits(progress).select(*GROUP_PARTITION, "next_offset")
     ends = log_heads(heads)
     offsets = dedup_identities(log.select("topic", "part_id", "log_offset"))
-    # The commit table has one row per group and partition (catalogue-sized), so the
-    # join below fans each log offset out to at most the number of groups.
-    pending = (offsets.join(commits, PARTITION)
-               .filter(F.col("log_offset") >= F.col("next_offset"))
-               .groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("pending")))
+    # Each offset is counted once, between the commits around it; a group then adds up
+    # the intervals from its own commit on.
+    marks = known_size(commits.groupBy(*PARTITION).agg(
+        F.array_sort(F.collect_set("next_offset")).alias("marks")))
+    passed = F.size(F.filter("marks", lambda mark: mark <= F.col("log_offset")))
+    intervals = (offsets.join(marks, PARTITION).groupBy(*PARTITION, passed.alias("passed"))
+                 .agg(F.count(F.lit(1)).alias("records")))
+    pending = (commits.join(marks, PARTITION)
+               .withColumn("own", F.array_position("marks", F.col("next_offset")))
+               .join(intervals, PARTITION).filter(F.col("passed") >= F.col("own"))
+               .groupBy(*GROUP_PARTITION).agg(F.sum("records").alias("pending")))
     return (commits.join(ends, PARTITION)
             .join(pending, GROUP_PARTITION, "left")
             .select(*GROUP_PARTITION, "next_offset", "end_offset",
@@ -118,8 +124,10 @@ def start_offsets(consumers: DataFrame, progress: DataFrame, heads: DataFrame,
 def backlog(progress: DataFrame, log: DataFrame) -> DataFrame:
     """Records each group still has to read: committed offset up to the log's end."""
     commits = current_commits(progress).select(*GROUP_PARTITION, "next_offset")
-    records = dedup_identities(log.select(*PARTITION, "log_offset", "ts", "raw_key",
-                                          "raw_value"))
+    # Rows that every group has read are dropped before payloads are shuffled.
+    firsts = known_size(commits.groupBy(*PARTITION).agg(F.min("next_offset").alias("first_needed")))
+    needed = log.join(firsts, PARTITION).filter(F.col("log_offset") >= F.col("first_needed"))
+    records = dedup_identities(needed.select(*PARTITION, "log_offset", "ts", "raw_key", "raw_value"))
     return (records.join(commits, PARTITION)
             .filter(F.col("log_offset") >= F.col("next_offset"))
             .select("group_id", "topic", "part_id", "log_offset", "ts", "raw_key", "raw_value"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from streamledger.functions.timecols import epoch_micros
 from streamledger.operators.ordered import basis_splits, max_before, previous_row
-from streamledger.operators.records import dedup_identities
-from streamledger.sources.wire import IDENTITY, WIRE_COLUMNS
+from streamledger.operators.records import brief, dedup_identities
+from streamledger.sources.wire import IDENTITY
 
 PARTITION = ["topic", "part_id"]
 
@@ -25,7 +25,7 @@ def late_producers(log: DataFrame, threshold_us: int = 3_600_000_000) -> DataFra
 
 def producer_retries(log: DataFrame) -> DataFrame:
     """Records repeating the previous record of their partition: same key, value, producer time."""
-    records = dedup_identities(log.select(*IDENTITY, "create_ts", "raw_key", "raw_value"))
+    records = dedup_identities(log.select(*IDENTITY, "create_ts", brief("raw_key"), brief("raw_value")))
     with_prev = previous_row(records, PARTITION, ["log_offset"],
                              ["raw_key", "raw_value", "create_ts"],
                              splits=basis_splits(log, ["log_offset"]))
@@ -42,9 +42,9 @@ def landing_duplicates(log: DataFrame) -> DataFrame:
 
     Two hash aggregations, both partial: rows per distinct row version (nulls
     compare equal), then copies and versions per identity; copies agree exactly
-    when there is one version.
+    when there is one version.  Long payloads are compared by their digests.
     """
-    fields = ["ts", "create_ts", "raw_key", "raw_value"]
+    fields = ["ts", "create_ts", brief("raw_key"), brief("raw_value")]
     versions = log.groupBy(*IDENTITY, *fields).agg(F.count(F.lit(1)).alias("rows"))
     return (versions.groupBy(*IDENTITY)
             .agg(F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -54,7 +54,7 @@ def landing_duplicates(log: DataFrame) -> DataFrame:
 
 def wire_violations(log: DataFrame, topics: DataFrame) -> DataFrame:
     """Rows breaking the topic catalogue or log rules, first failing check as reason."""
-    rows = log.select(*WIRE_COLUMNS).distinct()
+    rows = log.select(*IDENTITY, "ts", "create_ts", brief("raw_key"), brief("raw_value")).distinct()
     catalogue = topics.select("topic", "partitions", F.lit(True).alias("known"))
     same_identity = Window.partitionBy(*IDENTITY)
     checked = (rows.join(catalogue, "topic", "left")

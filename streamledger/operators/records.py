@@ -24,6 +24,25 @@ def dedup_identities(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def brief(payload: str) -> Column:
+    """Stands for a payload where only equality counts: itself if short, else its SHA-256.
+
+    Digests have 32 bytes and payloads kept as they are have fewer, so the two never meet.
+    """
+    return (F.when(F.octet_length(payload) < 32, F.col(payload))
+            .when(F.col(payload).isNotNull(), F.unhex(F.sha2(F.col(payload), 256))).alias(payload))
+
+
+def known_size(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A table with up to ``most_rows`` rows as a local one, whose size Spark knows before it plans.
+
+    Spark then broadcasts it where it is below the broadcast limit and never shuffles the
+    log for it.  A larger table comes back unchanged.
+    """
+    rows = df.limit(most_rows + 1).toArrow()
+    return df if rows.num_rows > most_rows else df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def reject_reason(raw_key: Column, raw_value: Column, msg_key: Column,
                   msg_value: Column) -> Column:
     """Why a record cannot be decoded into an integer pair, or null if it can."""
