@@ -76,7 +76,7 @@ class TokenAutomaton:
             self.parts[token] = self.ids[a], self.ids[b]
             self.order[token] = place
             self.removed[self.ids[a], self.ids[b]] = place
-        self.arcs = Memo(self._arc, 1 << 20)
+        self.arcs = Memo(self._arc)
         self.paths = Memo(self._walk)
         self.chunks = Memo(self._encode_chunk)
 
@@ -152,6 +152,11 @@ class TokenAutomaton:
                 found += map(self.chunks.__getitem__, chunks)
         return np.frombuffer(b"".join(found), np.int32)
 
+    def forget(self) -> None:
+        """Drop what was worked out for the texts so far; the gadgets stay."""
+        for memo in (self.arcs, self.paths, self.chunks):
+            memo.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The labels of the path's arcs, separated by blanks."""
         return " ".join(map(self.labels.__getitem__, ids.tolist()))
@@ -177,14 +182,14 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = automaton(shared.value)
         for texts in batches:
-            found = []
             for start in range(0, len(texts), ROWS_PER_BATCH):
                 ids = [tokens.encode(t) for t in texts[start:start + ROWS_PER_BATCH].to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 decoded = pa.array(map(tokens.decode, ids), pa.string())
-                found.append(pa.StructArray.from_arrays([lists, decoded], fields=list(result)))
-            yield pa.concat_arrays(found) if found else pa.array([], result)
+                yield pa.StructArray.from_arrays([lists, decoded], fields=list(result))
+        # The Python process goes on to other tasks, which need the memory.
+        tokens.forget()
 
     coded = F.arrow_udf(code, "ids array<int>, decoded string")(whole_text())
     return (docs.withColumn("_coded", coded)

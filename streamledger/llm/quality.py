@@ -117,6 +117,8 @@ class QualityModel:
             raw = np.array([raw_score(*features(t), weight, factor, float(self.fitted[-1]))[0]
                             for t in batch])
             yield pd.Series(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
+        # The Python process goes on to other tasks, which need the memory.
+        _codes.clear()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",

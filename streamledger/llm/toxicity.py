@@ -41,7 +41,7 @@ def features(text: str) -> np.ndarray:
 def train_ftrl(texts: list[str], labels: np.ndarray, epochs: int = 4, rate: float = 3.0,
                smooth: float = 1.0, l1: float = 3.0, l2: float = 0.01) -> np.ndarray:
     """Weights of one shard, the last one being the intercept (which has no penalty)."""
-    rows = [np.append(np.unique(features(t)), 1 << BITS) for t in texts]
+    rows = [np.append(np.unique(features(t)), 1 << BITS).astype(np.int32) for t in texts]
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
@@ -78,6 +78,8 @@ class ToxicityModel:
                 hit = np.unique(hit[table[hit] != 0])
                 out[row] = self.intercept + table[hit].sum(dtype=np.float64)
             yield pd.Series(1 / (1 + np.exp(-np.clip(out, -30, 30))))
+        # The Python process goes on to other tasks, which need the memory.
+        _codes.clear()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
