@@ -78,6 +78,6 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
               .agg(F.count_distinct("pair").alias("shared"))
               .withColumn("dice", 2 * F.col("shared") / (F.col("own_size") + F.col("template_size")))
               .where(F.col("dice") >= least))
-    best = F.max_by(F.struct("licence", "dice"), F.struct("dice", F.col("licence")))
+    best = F.min_by(F.struct("licence", "dice"), F.struct(-F.col("dice"), F.col("licence")))
     return (scored.groupBy("doc_id", "line_no", "passage").agg(best.alias("best"))
             .select("doc_id", "line_no", "best.licence", "best.dice", "passage"))

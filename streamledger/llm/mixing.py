@@ -12,8 +12,6 @@ sources at their weights.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +57,18 @@ def fit_exponent(shares: DataFrame, entropy: float | None, max_passes: float | N
     return low if entropy is not None else high
 
 
+def turn_splits(buckets: int, most_passes: float) -> list[float]:
+    """Where the passes are cut into tasks: ``buckets`` cuts in the first one, then ever wider.
+
+    A source that is read t times has at most 1/t of the largest source's tokens, so wider
+    parts of its later passes hold no more rows.
+    """
+    splits = [i / buckets for i in range(1, buckets + 1)]
+    while splits[-1] < most_passes:
+        splits.append(splits[-1] * (1 + 1 / buckets))
+    return splits
+
+
 def mix_sources(docs: DataFrame, entropy: float | None = None, max_passes: float = 2.0,
                 block_tokens: int = 1 << 20, tokens: Column | None = None, seed: int = 42) -> DataFrame:
     """Repeat documents so that their sources reach the fitted weights.
@@ -89,9 +99,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_passes: float
               .withColumn("turn", F.col("pass") + F.col("luck") / 2.0**64 + 0.5))
     most = shares.agg(F.max(F.pow(largest / F.col("held"), F.lit(1 - exponent)))).first()[0] or 1.0
     buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, n_rows // ROWS_PER_BUCKET))
-    splits = [i / buckets for i in range(1, buckets * math.ceil(most))]
     ordered = running_total(copies, ["from"], ["turn", "luck"], "used", "tokens",
-                            basis=F.col("turn"), splits=splits)
+                            basis=F.col("turn"), splits=turn_splits(buckets, most))
     before = F.col("used") - F.col("tokens")
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("source_weight", "pass", "block")]
     return ordered.where(before < F.col("wanted")).select(

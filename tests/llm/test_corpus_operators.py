@@ -217,6 +217,9 @@ def test_licences_are_named_by_their_best_template(spark, nothing):
     found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.licence) for r in found) == [(1, 2, "CC-BY-NC-4.0"), (1, 3, "MIT")]
     assert licences.scan_licences(nothing).count() == 0
+    tied = spark.createDataFrame([(1, "This work is licensed under the GNU General Public License, version.")],
+                                 "doc_id long, text string")
+    assert [r.licence for r in licences.scan_licences(tied).collect()] == ["GPL-2.0"]
 
 
 def test_mix_meets_its_limit_and_drops_nothing(spark, nothing):
@@ -235,6 +238,15 @@ def test_mix_meets_its_limit_and_drops_nothing(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_one_document_is_repeated_against_a_large_source(spark):
+    rows = [(i, "big" if i else "tiny", 10) for i in range(3001)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+    held = Counter(r.source for r in mixing.mix_sources(table, entropy=0.99, tokens=F.col("tokens")).collect())
+    assert held["big"] == 3000 and 2300 < held["tiny"] <= 3000
+    splits = mixing.turn_splits(64, 1e9)
+    assert splits == sorted(set(splits)) and splits[-1] >= 1e9 and len(splits) < 64 * 25
+
+
 def test_probing_retrieves_every_code_within_the_radius():
     rng = np.random.default_rng(2)
     codes, wanted = (rng.integers(0, 256, (n, 4), dtype=np.uint8) for n in (700, 20))
