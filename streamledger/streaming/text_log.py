@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamledger.operators.counting import OFFSET_ORDER
 from streamledger.operators.render import numbered_lines
 from streamledger.streaming.counting import CountingConfig, CountingSink
-from streamledger.streaming.tables import batch_path, read_batches
+from streamledger.streaming.tables import batch_path, read_if_exists
 
 
 class TextLogSink:
@@ -30,11 +30,10 @@ class TextLogSink:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.counter(batch_df, batch_id)
-        written = read_batches(batch_df.sparkSession, self.counter.records_dir)
+        written = read_if_exists(batch_df.sparkSession, batch_path(self.counter.records_dir, batch_id))
         if written is None:
             return
-        lines = numbered_lines(written.filter((F.col("batch_id") == batch_id) & (F.col("kind") == "out")),
-                               self.group_id)
+        lines = numbered_lines(written.filter(F.col("kind") == "out"), self.group_id)
         (lines.sortWithinPartitions("sink_id", "line_no")
          .select("sink_id", F.concat_ws("\t", "line_no", "line").alias("value"))
          .write.mode("overwrite").partitionBy("sink_id").text(batch_path(self.lines_dir, batch_id)))
@@ -42,6 +41,9 @@ class TextLogSink:
 
 def read_text_log(spark: SparkSession, run_dir: str) -> DataFrame:
     """All lines stored so far: sink_id, line_no (from 1 without gaps) and line."""
+    if read_if_exists(spark, f"{run_dir}/records") is None:
+        # No batch has brought a record yet, so there is no log either.
+        return spark.createDataFrame([], "sink_id string, line_no bigint, line string")
     stored = (spark.read.schema("value string, batch_id bigint, sink_id string")
               .text(f"{run_dir}/lines"))
     number = F.substring_index("value", "\t", 1)
