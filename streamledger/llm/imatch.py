@@ -2,9 +2,13 @@
 
 A text is reduced to its distinct terms within a band of document frequency: terms that
 nearly every document has say nothing, and terms that hardly any other has are noise.
-The remaining lexicon is split at random into 2^level subsets.  For each of the first 64
-subsets the fingerprint holds a hash of the text's sorted terms from it.  An edit changes
-only the hashes of the subsets whose terms it touches.
+Copies of a text count as one document, or the terms of a text with many copies would
+leave the band.  The terms of near copies do leave it, so a text with few terms in the
+band also uses its rarest ones outside, up to half of all.
+
+The terms are split at random into 2^level subsets.  For each of the first 64 subsets the
+fingerprint holds a hash of the text's sorted terms from it.  An edit changes only the
+hashes of the subsets whose terms it touches.
 
 The level follows the number of terms, so that a subset holds a few of them.  As an edit
 may move a text to the next level, a fingerprint holds two neighbouring levels, and texts
@@ -21,6 +25,10 @@ from streamledger.llm.common import stored, whole_text
 SUBSETS = 64
 DIGITS = 3
 SHORT_TEXT = 16
+# A term's rank and hash share a 32-bit number: 0 in the band, 1 below it, 2 to 31 above it.
+HASH_BITS = 26
+IN_BAND, BELOW, MOST_COMMON = 0, 1, 31
+BROADCAST_ROWS = 4_000_000
 
 
 def terms_of(text: Column) -> Column:
@@ -29,17 +37,26 @@ def terms_of(text: Column) -> Column:
 
 
 def band_lexicon(docs: DataFrame, common: float = 0.05, rare: float = 0.001) -> DataFrame:
-    """Hashes (column ``term``) of the terms found in a share ``rare`` to ``common`` of the documents.
+    """Hashes (``term``) of the terms in at least a share ``rare`` of the distinct texts, with a ``rank``.
 
-    Its size is bounded whatever the corpus: the terms' document counts add up to the
-    documents times their mean number of terms, so at most that mean / ``rare`` terms
-    reach the lower limit.
+    The rank is 0 up to the share ``common`` and grows with the share above it.  The size is
+    bounded whatever the corpus: the terms' text counts add up to the texts times their mean
+    number of terms, so at most that mean / ``rare`` terms reach the lower limit.
     """
-    rows = docs.count()
-    found = docs.select(F.explode(terms_of(whole_text())).alias("word")).where("word <> ''")
-    return stored(found.groupBy(F.xxhash64("word").alias("term")).count()
-                  .where(F.col("count").between(rare * rows, max(1.0, common * rows))).select("term"),
-                  "lexicon")
+    texts = docs.select(whole_text().alias("text")).withColumn("own", F.xxhash64("text"))
+    copies = stored(texts.groupBy("own").agg(F.count(F.lit(1)).alias("copies")), "copies")
+    rows, repeated = copies.agg(F.count(F.lit(1)), F.count_if(F.col("copies") > 1)).first()
+    copied = copies.where("copies > 1")
+    found = (texts.join(F.broadcast(copied) if repeated <= BROADCAST_ROWS else copied, "own", "left")
+             .select(F.coalesce("copies", F.lit(1)).alias("copies"), F.explode(terms_of(F.col("text"))).alias("word"))
+             .where("word <> ''"))
+    # A text with n copies brings each of its terms n times, so the division leaves no rest.
+    counts = (found.groupBy(F.xxhash64("word").alias("term"), "copies").count()
+              .groupBy("term").agg(F.sum(F.expr("count div copies")).alias("count")))
+    above = F.least(F.lit(MOST_COMMON), F.lit(BELOW + 1) + F.floor(
+        F.col("count") * (MOST_COMMON - BELOW) / max(1, rows)))
+    rank = F.when(F.col("count") <= max(1.0, common * rows), IN_BAND).otherwise(above).cast("int")
+    return stored(counts.where(F.col("count") >= rare * rows).select("term", rank.alias("rank")), "lexicon")
 
 
 def _last_subset(level: Column) -> Column:
@@ -47,6 +64,12 @@ def _last_subset(level: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1
 
 
+def _telling(terms: Column) -> Column:
+    """The terms in the band, filled up to half of all with the next ones; ``terms`` is in order of rank."""
+    in_band = F.size(F.filter(terms, lambda t: F.shiftright(t, HASH_BITS) == IN_BAND))
+    return F.slice(terms, F.lit(1), F.greatest(in_band, F.ceil(F.size(terms) / 2).cast("int")))
+
+
 def _hashes(terms: Column, level: Column) -> Column:
     """DIGITS hex digits for each subset; zeros where the text has no term of the subset."""
     mask = _last_subset(level)
@@ -63,8 +86,8 @@ def _hashes(terms: Column, level: Column) -> Column:
 def fingerprints(docs: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
     """The rows without their text, with ``fingerprint``: a level, then 64 hashes for each of two levels.
 
-    Texts with up to 16 distinct terms use them all, frequent or not.  A text without any
-    usable term gets ``ff`` and its MD5, so it resembles only its exact copies.  Null counts
+    Texts with up to 16 distinct terms use them all, frequent or not.  Others use those in the
+    band and, up to half of all, the rarest outside it.  A text without any term gets ``ff`` and its MD5, so it resembles only its exact copies.  Null counts
     as empty.  Equal texts have equal fingerprints; repeated rows come back as often as they
     went in.
     """
@@ -77,11 +100,12 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, text: str = "text") -> Dat
                          F.explode(F.array_union(F.array(F.lit("")), "words")).alias("word"))
             .withColumn("term", F.when(F.col("word") != "", F.xxhash64("word")))
             .where(F.col("term").isNull() | (F.col("term").bitwiseAND(_last_subset(F.col("level"))) < SUBSETS)))
-    known = F.broadcast(lexicon.withColumn("known", F.lit(True)))
-    sets = (bags.join(known, "term", "left").where("term is null or short or known")
-            .groupBy("row", "own", "level")
+    ranked = (F.coalesce("rank", F.lit(BELOW)) * (1 << HASH_BITS) + F.col("term").bitwiseAND((1 << HASH_BITS) - 1)).cast("int")
+    sets = (bags.join(F.broadcast(lexicon), "term", "left")
+            .groupBy("row", "own", "level", "short")
             .agg(F.count_if(F.col("term").isNull()).alias("copies"),
-                 F.array_sort(F.collect_set("term")).alias("terms")))
+                 F.array_sort(F.collect_set(ranked)).cast("array<bigint>").alias("terms"))
+            .withColumn("terms", F.when(F.col("short"), F.col("terms")).otherwise(_telling(F.col("terms")))))
     found = F.when(F.size("terms") == 0, F.concat(F.lit("ff"), "own")).otherwise(F.concat(
         F.lpad(F.lower(F.hex("level")), 2, "0"), _hashes(F.col("terms"), F.col("level")),
         _hashes(F.col("terms"), F.col("level") + 1)))

@@ -156,6 +156,25 @@ def test_document_fingerprints_follow_edits(spark, docs, nothing):
     assert copies == 1 and imatch.fingerprints(nothing, imatch.band_lexicon(nothing)).count() == 0
 
 
+@pytest.mark.parametrize("changed", [0, 6])
+def test_edits_of_a_text_that_a_third_of_the_rows_hold_stay_near(spark, changed):
+    def text(seed, words=200):
+        rng = random.Random(seed)
+        return " ".join(rng.choice(WORDS) + str(rng.randrange(400)) for _ in range(words))
+
+    # The held text comes as exact copies, or as near copies with a few words of their own.
+    held = [(1000 + i, text(-1) + " " + text(5000 + i, changed)) for i in range(150)]
+    texts = spark.createDataFrame([(i, text(i)) for i in range(300)] + held, "doc_id long, text string")
+    lexicon = imatch.band_lexicon(texts)
+    edited = spark.createDataFrame([(i, t[:len(t) * 3 // 4] + text(i, 50)) for i, t in held[:20]], texts.schema)
+    before, after = (imatch.fingerprints(t, lexicon) for t in (texts, edited))
+    other = before.where("doc_id = 7").first().fingerprint
+    near = before.join(after.withColumnRenamed("fingerprint", "edited"), "doc_id").select(
+        imatch.likeness(F.col("fingerprint"), F.col("edited")).alias("edited"),
+        imatch.likeness(F.col("fingerprint"), F.lit(other)).alias("other")).collect()
+    assert len(near) == 20 and min(r.edited for r in near) > 0.1 > max(r.other for r in near)
+
+
 def test_shards_have_equal_sizes_and_gapless_slots(docs, nothing):
     rows = docs.where("doc_id <> 203").union(docs.where("doc_id < 200"))
     packed = sharding.pack_by_size(rows, 5, F.octet_length(F.coalesce("text", F.lit(""))) + 16).collect()
