@@ -81,7 +81,7 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_dir: str | None
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the documents that is a licence notice, with the licence it names."""
+    """Every licence notice in the documents, with the licence it names."""
     return licences.scan_licences(read_table(spark, data_dir, "documents"))
 
 

@@ -1,10 +1,10 @@
 """Licence notices in documents, found by the Dice coefficient over word bigrams.
 
-Every line is a passage.  Passages and templates are normalised to lower-case words, and
-Dice = 2 * shared bigrams / (bigrams of the passage + bigrams of the template).  For a
-Dice of t, the smaller side has at least t / (2 - t) of the larger side's bigrams, so a
-template is compared only with passages of fitting size, and of these only with the ones
-that share a bigram.
+Texts and templates are normalised to lower-case words, and line breaks count as blanks, so
+a notice may be wrapped or share its lines with other words.  Dice = 2 * shared bigrams /
+(bigrams of the passage + bigrams of the template).  A Dice of t needs t / (2 - t) of the
+template's bigrams, which few texts have.  In these, passages of about the template's length
+are compared that begin and end with a bigram of the template.
 """
 
 from __future__ import annotations
@@ -50,34 +50,64 @@ def bigrams(text: Column) -> Column:
         lambda a, b: F.xxhash64(a, b)))))
 
 
+def _placed(text: Column) -> Column:
+    """The word pairs of a text in order, each with its place and the lines of its two words."""
+    words = F.flatten(F.transform(F.split(text, r"\r?\n"), lambda line, i: F.transform(
+        F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != ""),
+        lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    pairs = F.flatten(F.transform(F.array(words), lambda w: F.zip_with(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
+        lambda a, b: F.struct(F.xxhash64(a["word"], b["word"]).alias("pair"), a["line"].alias("top"),
+                              b["line"].alias("bottom")))))
+    return F.transform(pairs, lambda x, i: F.struct(i.alias("at"), x["pair"].alias("pair"), x["top"].alias("top"),
+                                                    x["bottom"].alias("bottom")))
+
+
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   least: float = 0.8) -> DataFrame:
-    """One row per line that matches a licence: doc_id, line_no (from 1), licence, dice, passage.
+    """One row per licence notice: doc_id, line_no (its first line, from 1), licence, dice, passage.
 
-    A line that fits several templates names the best one, ties the first by name.  Lines of
-    fewer than two words, null and empty texts match nothing.  Repeated rows are merged.
+    The passage is the lines that hold the notice.  Of notices that overlap the best one
+    counts, ties the first by name.  Repeated rows are merged.
     """
     spark: SparkSession = docs.sparkSession
-    known = (spark.createDataFrame(TEMPLATES if templates is None else templates, "licence string, notice string")
-             .withColumn("pairs", bigrams(F.col("notice"))).withColumn("template_size", F.size("pairs")))
     ratio = least / (2 - least)
-    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
-    smallest, largest = (sizes[0] or 0) * ratio, (sizes[1] or 0) / ratio
+    known = (spark.createDataFrame(TEMPLATES if templates is None else templates, "licence string, notice string")
+             .withColumn("pairs", bigrams(F.col("notice"))).where("size(pairs) > 0")
+             .withColumn("length", F.size(_placed(F.col("notice"))))).collect()
+    every = F.lit(sorted({p for k in known for p in k.pairs}) or [0])
+    fewest = min((len(k.pairs) for k in known), default=1) * ratio
+    likely = (docs.select("doc_id", whole_text().alias("text"))
+              .withColumn("shared", F.array_intersect(bigrams(F.col("text")), every))
+              .where(F.size("shared") >= fewest))
+    catalogue = spark.createDataFrame([(k.licence, k.pairs, k.length) for k in known],
+                                      "licence string, pairs array<bigint>, length int")
+    near = (likely.crossJoin(F.broadcast(catalogue))
+            .where(F.size(F.array_intersect("shared", "pairs")) >= F.size("pairs") * ratio)
+            .groupBy("doc_id", "text").agg(F.collect_set(F.struct("licence", "pairs", "length")).alias("known"))
+            .withColumn("placed", _placed(F.col("text"))))
+
+    def passage(template: Column, hits: Column, start: Column, stretch: float) -> Column:
+        ends = F.filter(hits, lambda h: h["at"].between(start["at"], start["at"] + template["length"] * stretch - 1))
+        last = F.element_at(ends, -1)
+        own = F.array_distinct(F.slice(F.col("placed.pair"), start["at"] + 1, last["at"] - start["at"] + 1))
+        shared = F.size(F.array_distinct(F.transform(ends, lambda h: h["pair"])))
+        return F.struct((-2 * shared / (F.size(own) + F.size(template["pairs"]))).alias("rank"),
+                        template["licence"].alias("licence"), start["at"].alias("start"), last["at"].alias("end"),
+                        start["top"].alias("top"), last["bottom"].alias("bottom"))
+
+    def passages(template: Column) -> Column:
+        hits = F.filter("placed", lambda x: F.array_contains(template["pairs"], x["pair"]))
+        return F.flatten(F.transform(F.array(hits), lambda h: F.flatten(F.transform(h, lambda start: F.array(
+            *[passage(template, h, start, stretch) for stretch in (1.0, (1 + 1 / ratio) / 2, 1 / ratio)])))))
 
-    lines = (docs.select("doc_id", F.posexplode(F.split(whole_text(), r"\r?\n")).alias("at", "passage"))
-             # Words are at least one character and a blank, so a cheap length test comes first.
-             .where(F.length("passage") >= 2 * smallest + 1)
-             .withColumn("own", bigrams(F.col("passage"))).withColumn("own_size", F.size("own"))
-             .where(F.col("own_size").between(smallest, largest)))
-    pairs = lines.select("doc_id", (F.col("at") + 1).alias("line_no"), "passage", "own_size",
-                         F.explode("own").alias("pair"))
-    looked_up = F.broadcast(known.select("licence", "notice", "template_size", F.explode("pairs").alias("pair")))
-    fits = F.col("own_size").between(F.col("template_size") * ratio, F.col("template_size") / ratio)
-    scored = (pairs.join(looked_up, "pair").where(fits)
-              .groupBy("doc_id", "line_no", "passage", "licence", "notice", "own_size", "template_size")
-              .agg(F.count_distinct("pair").alias("shared"))
-              .withColumn("dice", 2 * F.col("shared") / (F.col("own_size") + F.col("template_size")))
-              .where(F.col("dice") >= least))
-    best = F.min_by(F.struct("licence", "dice"), F.struct(-F.col("dice"), F.col("licence")))
-    return (scored.groupBy("doc_id", "line_no", "passage").agg(best.alias("best"))
-            .select("doc_id", "line_no", "best.licence", "best.dice", "passage"))
+    found = near.select("doc_id", "text", F.array_sort(F.filter(
+        F.flatten(F.transform("known", passages)), lambda x: x["rank"] <= -least)).alias("found"))
+    kind = found.schema["found"].dataType.simpleString()
+    best = F.aggregate("found", F.array().cast(kind), lambda kept, x: F.when(
+        F.exists(kept, lambda k: (k["start"] <= x["end"]) & (k["end"] >= x["start"])), kept)
+        .otherwise(F.concat(kept, F.array(x))))
+    return (found.select("doc_id", "text", F.explode(best).alias("x"))
+            .select("doc_id", (F.col("x.top") + 1).alias("line_no"), "x.licence", (-F.col("x.rank")).alias("dice"),
+                    F.array_join(F.slice(F.split("text", r"\r?\n"), F.col("x.top") + 1,
+                                         F.col("x.bottom") - F.col("x.top") + 1), "\n").alias("passage")))

@@ -5,6 +5,7 @@ All texts, turns and labels here are made up for the tests.
 
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -292,3 +293,12 @@ def test_neighbours_reach_the_recall(spark):
             [i for i in np.lexsort((np.arange(1200), -score)) if i != query][:10]))
     assert hits / (10 * len(found)) >= 0.9
     assert neighbours.search(table.limit(0), "true").count() == 0
+
+
+def test_licences_are_found_across_lines_and_within_them(spark):
+    mit, bsd = (next(n for _, n in licences.TEMPLATES if n.startswith(start)) for start in ("Permission", "Redistribution"))
+    rows = [(1, "Some prose\n" + textwrap.fill(mit, 80)), (2, textwrap.fill(bsd, 80)),
+            (3, "Released under the MIT License. Copyright 2020 Jane Doe, all rights reserved.")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.licence, r.dice) for r in found) == [
+        (1, 2, "MIT", 1.0), (2, 1, "BSD-3-Clause", 1.0), (3, 1, "MIT", 1.0)]
