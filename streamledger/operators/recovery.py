@@ -57,18 +57,18 @@ def restart_positions(consumers: DataFrame, progress: DataFrame, heads: DataFram
         (F.lit(False) if skip_lost else F.col("refused")).alias("refused"))
 
 
-def work_off(positions: DataFrame, retained: DataFrame) -> DataFrame:
-    """What each group reads from its start to the log's end, and its next offset afterwards."""
-    going = positions.filter(~F.col("refused")).select(*GROUP_PARTITION, "start_offset", "end_offset")
-    read = (retained.select(*IDENTITY).distinct().join(going, PARTITION)
-            .filter((F.col("log_offset") >= F.col("start_offset")) & (F.col("log_offset") < F.col("end_offset")))
-            .groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("records")))
-    return positions.join(read, GROUP_PARTITION, "left").select(
+def caught_up(positions: DataFrame, read: DataFrame, commits: DataFrame) -> DataFrame:
+    """How each group's restart went: what its batches read and where it stands now.
+
+    ``read`` has the ``records`` per group and partition, ``commits`` what the batches committed.
+    """
+    newest = commits.groupBy(*GROUP_PARTITION).agg(F.max("batch_id").alias("newest"))
+    return (positions.join(read, GROUP_PARTITION, "left").join(newest, GROUP_PARTITION, "left").select(
         *GROUP_PARTITION, F.when(F.col("refused"), "refused").otherwise("ran").alias("outcome"),
         F.when(~F.col("refused"), F.col("start_offset")).alias("start_offset"),
         F.coalesce("records", F.lit(0)).alias("records"),
         F.when(F.col("refused"), F.col("next_offset")).otherwise(F.col("end_offset")).alias("next_offset"),
-        (F.coalesce("batch_id", F.lit(-1)) + 1).alias("batch_id"), "lost")
+        (F.coalesce("newest", "batch_id", F.lit(-1)) + 1).alias("batch_id"), "lost"))
 
 
 def repaired_sink(delivered: DataFrame, log: DataFrame) -> DataFrame:
