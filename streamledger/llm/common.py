@@ -28,6 +28,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def of_common_length(rows: DataFrame, vector: str = "vector") -> DataFrame:
+    """The rows whose array has the length that most rows have; of equally common ones the shorter."""
+    common = rows.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return rows.where(F.size(vector) == (common.n if common else 0))
+
+
 def in_fold(key: str, folds: int = 5) -> Column:
     """True for the rows held out from learning: CRC-32 of the key's text divides by ``folds``."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == 0, F.lit(False))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from streamledger.llm import (
     bpe,
+    divergence,
     imatch,
+    lattice,
     licences,
     mixing,
     neighbours,
@@ -22,6 +24,7 @@ from streamledger.llm import (
     sharding,
     simhash,
     toxicity,
+    vector_codes,
 )
 from streamledger.llm.common import in_fold, whole_text
 from streamledger.sources.tables import read_table
@@ -95,3 +98,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     return neighbours.search(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms by which each stands out."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of vectors that have a label in common and nearly one direction."""
+    return lattice.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code and error, each label's total error, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", vector_codes.hex_code().alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
