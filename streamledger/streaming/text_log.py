@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamledger.operators.counting import OFFSET_ORDER
 from streamledger.operators.render import numbered_lines
-from streamledger.streaming.counting import CountingConfig, CountingSink
+from streamledger.streaming.counting import CountingConfig, CountingRun, CountingSink
 from streamledger.streaming.tables import batch_path, read_if_exists
 
 
@@ -30,9 +30,7 @@ class TextLogSink:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         self.counter(batch_df, batch_id)
-        written = read_if_exists(batch_df.sparkSession, batch_path(self.counter.records_dir, batch_id))
-        if written is None:
-            return
+        written = CountingRun(self.counter.run_dir, scope="partition").counted(batch_df.sparkSession, changed_by=batch_id)
         lines = numbered_lines(written.filter(F.col("kind") == "out"), self.group_id)
         (lines.sortWithinPartitions("sink_id", "line_no")
          .select("sink_id", F.concat_ws("\t", "line_no", "line").alias("value"))
@@ -41,7 +39,8 @@ class TextLogSink:
 
 def read_text_log(spark: SparkSession, run_dir: str) -> DataFrame:
     """All lines stored so far: sink_id, line_no (from 1 without gaps) and line."""
-    if read_if_exists(spark, f"{run_dir}/records") is None:
+    records = read_if_exists(spark, f"{run_dir}/records")
+    if records is None or not records.filter("kind = 'out'").limit(1).count():
         # No batch has brought a record yet, so there is no log either.
         return spark.createDataFrame([], "sink_id string, line_no bigint, line string")
     stored = (spark.read.schema("value string, batch_id bigint, sink_id string")
