@@ -9,7 +9,7 @@ are compared that begin and end with a bigram of the template.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamledger.llm.common import whole_text
@@ -87,10 +87,12 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
             .groupBy("doc_id", "text").agg(F.collect_set(F.struct("licence", "pairs", "length")).alias("known"))
             .withColumn("placed", _placed(F.col("text"))))
 
-    def passage(template: Column, hits: Column, start: Column, stretch: float) -> Column:
-        ends = F.filter(hits, lambda h: h["at"].between(start["at"], start["at"] + template["length"] * stretch - 1))
+    def passage(template: Column, text: Column, start: Column, i: Column, stretch: float) -> Column:
+        # No more hits than places fit into the stretch, so only those that follow are looked at.
+        most = F.ceil(template["length"] * stretch).cast("int")
+        ends = F.filter(F.slice(text["hits"], i + 1, most), lambda h: h["at"] < start["at"] + template["length"] * stretch)
         last = F.element_at(ends, -1)
-        own = F.array_distinct(F.slice(F.col("placed.pair"), start["at"] + 1, last["at"] - start["at"] + 1))
+        own = F.array_distinct(F.slice(text["pairs"], start["at"] + 1, last["at"] - start["at"] + 1))
         shared = F.size(F.array_distinct(F.transform(ends, lambda h: h["pair"])))
         return F.struct((-2 * shared / (F.size(own) + F.size(template["pairs"]))).alias("rank"),
                         template["licence"].alias("licence"), start["at"].alias("start"), last["at"].alias("end"),
@@ -98,16 +100,28 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     def passages(template: Column) -> Column:
         hits = F.filter("placed", lambda x: F.array_contains(template["pairs"], x["pair"]))
-        return F.flatten(F.transform(F.array(hits), lambda h: F.flatten(F.transform(h, lambda start: F.array(
-            *[passage(template, h, start, stretch) for stretch in (1.0, (1 + 1 / ratio) / 2, 1 / ratio)])))))
+        # Named once, or every passage would go through the whole text for them.
+        text = F.array(F.struct(hits.alias("hits"), F.col("placed.pair").alias("pairs")))
+        return F.flatten(F.transform(text, lambda t: F.flatten(F.transform(t["hits"], lambda start, i: F.array(
+            *[passage(template, t, start, i, stretch) for stretch in (1.0, (1 + 1 / ratio) / 2, 1 / ratio)])))))
 
-    found = near.select("doc_id", "text", F.array_sort(F.filter(
-        F.flatten(F.transform("known", passages)), lambda x: x["rank"] <= -least)).alias("found"))
-    kind = found.schema["found"].dataType.simpleString()
+    def quoted(found: Column) -> Column:
+        """The passages with the lines that hold them; the text is cut into lines once."""
+        return F.flatten(F.transform(F.array(F.split("text", r"\r?\n")), lambda lines: F.transform(
+            found, lambda x: x.withField("passage", F.array_join(
+                F.slice(lines, x["top"] + 1, x["bottom"] - x["top"] + 1), "\n")))))
+
+    found = near.select("doc_id", F.md5(F.col("text").cast("binary")).alias("own"), F.explode(quoted(F.filter(
+        F.flatten(F.transform("known", passages)), lambda x: x["rank"] <= -least))).alias("x"))
+    # Passages that overlap, be it through others, form a cluster.  Each is settled on its own.
+    before = Window.partitionBy("doc_id", "own").orderBy("x.start", "x.end")
+    begins = F.coalesce(F.col("x.start") > F.col("reach"), F.lit(True))
+    clusters = (found.withColumn("reach", F.max("x.end").over(before.rowsBetween(Window.unboundedPreceding, -1)))
+                .withColumn("cluster", F.count_if(begins).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("doc_id", "own", "cluster").agg(F.array_sort(F.collect_list("x")).alias("found")))
+    kind = clusters.schema["found"].dataType.simpleString()
     best = F.aggregate("found", F.array().cast(kind), lambda kept, x: F.when(
         F.exists(kept, lambda k: (k["start"] <= x["end"]) & (k["end"] >= x["start"])), kept)
         .otherwise(F.concat(kept, F.array(x))))
-    return (found.select("doc_id", "text", F.explode(best).alias("x"))
-            .select("doc_id", (F.col("x.top") + 1).alias("line_no"), "x.licence", (-F.col("x.rank")).alias("dice"),
-                    F.array_join(F.slice(F.split("text", r"\r?\n"), F.col("x.top") + 1,
-                                         F.col("x.bottom") - F.col("x.top") + 1), "\n").alias("passage")))
+    return clusters.select("doc_id", F.explode(best).alias("x")).select(
+        "doc_id", (F.col("x.top") + 1).alias("line_no"), "x.licence", (-F.col("x.rank")).alias("dice"), "x.passage")

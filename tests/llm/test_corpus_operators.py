@@ -5,6 +5,7 @@ All texts, turns and labels here are made up for the tests.
 
 import os
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -302,3 +303,52 @@ def test_licences_are_found_across_lines_and_within_them(spark):
     found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.licence, r.dice) for r in found) == [
         (1, 2, "MIT", 1.0), (2, 1, "BSD-3-Clause", 1.0), (3, 1, "MIT", 1.0)]
+
+
+def dice(passage: str, notice: str) -> float:
+    pairs = [set(zip(w, w[1:])) for w in (re.findall(r"[^\W_]+", t.lower()) for t in (passage, notice))]
+    return 2 * len(pairs[0] & pairs[1]) / (len(pairs[0]) + len(pairs[1]))
+
+
+def test_hundreds_of_notices_in_one_text_are_all_found(spark):
+    notices = [n for _, n in licences.TEMPLATES]
+    # Notices with a word changed here and there, each between lines of prose.
+    parts = [(notices[i % len(notices)].replace(" is ", " was ") if i % 3 else notices[i % len(notices)])
+             for i in range(300)]
+    text = "\n".join(f"{prose(i, 12)}\n{part}" for i, part in enumerate(parts))
+    found = licences.scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted(r.line_no for r in found) == [2 * i + 2 for i in range(300)]
+    for r in found:
+        assert r.passage == parts[r.line_no // 2 - 1]
+        # The passage may leave out changed words at the ends of its lines.
+        assert max(dice(r.passage, n) for n in notices) - 1e-9 <= r.dice <= 1
+
+
+def test_any_change_of_a_term_in_the_band_shows_in_a_long_text(spark):
+    words = [f"word{i}" for i in range(4000)]
+    texts = spark.createDataFrame([(i, " ".join(words[i % 10::10])) for i in range(40)] + [(99, " ".join(words))],
+                                  "doc_id long, text string")
+    lexicon = imatch.band_lexicon(texts, common=0.5)
+    edits = [(i, " ".join(words[:i] + words[i + 1:])) for i in range(0, 4000, 80)] + [(-1, " ".join(reversed(words)))]
+    prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(
+        spark.createDataFrame(edits, texts.schema).union(texts.where("doc_id = 99")), lexicon).collect()}
+    assert prints[-1] == prints[99] and len(set(prints.values())) == len(edits)
+
+
+def test_marks_are_hashes_of_the_sorted_terms_of_each_subset(spark):
+    texts = spark.createDataFrame([(i, " ".join(f"t{(i * j) % 83}" for j in range(30 * i))) for i in range(1, 9)],
+                                  "doc_id long, text string")
+    ranks = {r.term: r["rank"] for r in imatch.band_lexicon(texts, common=0.4).collect()}
+    prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(
+        texts, imatch.band_lexicon(texts, common=0.4), subsets=128).collect()}
+    for doc_id, text in texts.collect():
+        hashes = [r[0] for r in spark.createDataFrame([(w,) for w in set(text.split())], "w string")
+                  .select(F.xxhash64("w")).collect()]
+        terms = sorted((ranks.get(h, 1) << 26) + h % (1 << 26) for h in hashes)
+        in_band = sum(t >> 26 == 0 for t in terms)
+        terms = terms[:max(in_band, -(-len(terms) // 2), 16)]
+        level, _, *marks = prints[doc_id].split(" ")
+        assert int(level) == len(hashes).bit_length() - 1 and len(marks) == 256
+        for n, mark in enumerate(marks):
+            size = 1 << (int(level) + n // 128)
+            assert (mark != "000") == any(t % size == n % 128 for t in terms)
