@@ -27,6 +27,7 @@ FEWEST_TERMS = 16
 HASH_BITS = 26
 IN_BAND, BELOW, MOST_COMMON = 0, 1, 31
 EMPTY = "0" * DIGITS
+BASE = 8
 
 
 def terms_of(text: Column) -> Column:
@@ -70,22 +71,33 @@ def _telling(terms: Column) -> Column:
 
 
 def _hashes(terms: Column, level: Column, subsets: int) -> Column:
-    """A mark of DIGITS hex digits for each subset; zeros where the text has no term of the subset."""
+    """A mark of DIGITS hex digits for each subset; zeros where the text has no term of the subset.
+
+    Terms are dealt out by the last digit of their subset's number first, then by the rest, so that
+    no subset has to look at all of them.
+    """
     mask = _last_subset(level)
 
-    def hashed(subset: Column) -> Column:
-        own = F.filter(terms, lambda t: t.bitwiseAND(mask) == subset)
+    def numbers(count: int) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))
+
+    def marked(own: Column) -> Column:
         mark = F.pmod(F.xxhash64(own), F.lit(16**DIGITS - 1)) + 1
-        return F.lpad(F.lower(F.hex(F.when(F.size(own) > 0, mark).otherwise(F.lit(0)))), DIGITS, "0")
+        return F.when(F.size(own) == 0, EMPTY).otherwise(F.lpad(F.lower(F.hex(mark)), DIGITS, "0"))
+
+    def dealt(digit: Column) -> Column:
+        own = F.filter(terms, lambda t: t.bitwiseAND(mask).bitwiseAND(BASE - 1) == digit)
+        return F.flatten(F.transform(F.array(own), lambda some: F.transform(numbers(subsets // BASE), lambda rest: marked(
+            F.filter(some, lambda t: t.bitwiseAND(mask) == rest * BASE + digit)))))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(subsets - 1).cast("long")), hashed), " ")
+    return F.array_join(F.flatten(F.transform(numbers(BASE), dealt)), " ")
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, text: str = "text", subsets: int = SUBSETS) -> DataFrame:
     """The rows without their text, with ``fingerprint``.
 
     It is made of a level, a hash of all terms in the band, and the marks of up to ``subsets``
-    subsets at this level and the next; with as many subsets as a text has terms, each term has its
+    subsets (a multiple of 8) at this level and the next; with as many subsets as a text has terms, each term has its
     part in a mark.  A text without any term gets ``none`` and its MD5, so it resembles only its exact
     copies.  Null counts as empty.  Equal texts have equal fingerprints; repeated rows come back as
     often as they went in.

@@ -351,4 +351,6 @@ def test_marks_are_hashes_of_the_sorted_terms_of_each_subset(spark):
         assert int(level) == len(hashes).bit_length() - 1 and len(marks) == 256
         for n, mark in enumerate(marks):
             size = 1 << (int(level) + n // 128)
-            assert (mark != "000") == any(t % size == n % 128 for t in terms)
+            # Marks come by the last octal digit of their subset's number.
+            subset = n % 16 * 8 + n % 128 // 16
+            assert (mark != "000") == any(t % size == subset for t in terms)
