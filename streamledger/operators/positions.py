@@ -38,6 +38,19 @@ def log_heads(heads: DataFrame) -> DataFrame:
     return heads.dropDuplicates(PARTITION).select(*PARTITION, "end_offset")
 
 
+def offsets_at(log: DataFrame, heads: DataFrame, times: DataFrame, keys: list[str]) -> DataFrame:
+    """The first offset at or after given times, in every partition of their topics.
+
+    ``times`` has ``topic``, ``at`` and columns ``keys`` that tell its rows apart.  Where no record
+    is that late, or ``at`` is null, the offset is the partition's end.  Each task finds its own first
+    offsets, so a partition that holds most records is no burden.
+    """
+    later = log.select(*PARTITION, "log_offset", "ts").join(times, "topic").filter(F.col("ts") >= F.col("at"))
+    firsts = later.groupBy(*keys, *PARTITION).agg(F.min("log_offset").alias("log_offset"))
+    return (times.join(log_heads(heads), "topic").join(firsts, [*keys, *PARTITION], "left")
+            .select(*keys, *PARTITION, F.coalesce("log_offset", "end_offset").alias("log_offset")))
+
+
 def current_commits(progress: DataFrame) -> DataFrame:
     """Each group's current commit per partition: highest batch_id, then next_offset.
 

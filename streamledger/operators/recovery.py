@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamledger.functions.timecols import epoch_micros
 from streamledger.operators.ordered import basis_splits, running_total
 from streamledger.operators.positions import GROUP_PARTITION, PARTITION, current_commits, log_heads
-from streamledger.operators.records import decodable, decode_records, is_poison
+from streamledger.operators.records import accepted_records, decodable, decode_records, is_poison
 from streamledger.operators.retention import segment_ends
 from streamledger.sources.wire import IDENTITY
 
@@ -101,3 +101,23 @@ def removed_rows(delivered: DataFrame, repaired: DataFrame) -> DataFrame:
     return (delivered.join(right, RECORD, "left").withColumn("agrees", agrees)
             .withColumn("copy", F.row_number().over(copy))
             .filter(~F.col("agrees") | (F.col("copy") > 1)).select(*delivered.columns))
+
+
+def checked_state(saved: DataFrame, progress: DataFrame, log: DataFrame) -> DataFrame:
+    """What a keyed counter saved against what the log holds up to its committed offsets.
+
+    ``saved`` has group_id, topic, part_id, msg_key and record_count.  One row per key that either
+    side knows, with both counts and the ``change`` that the saved state needs.
+    """
+    key = [*GROUP_PARTITION, "msg_key"]
+    reached = current_commits(progress).select(*GROUP_PARTITION, "next_offset").join(
+        saved.select("group_id").distinct(), "group_id")
+    counted = (accepted_records(decode_records(decodable(log))).join(reached, PARTITION)
+               .filter("log_offset < next_offset").groupBy(*key).agg(F.count("*").alias("counted")))
+    # A null key is a key like any other, so both sides are laid together instead of joined.
+    sides = (saved.select(*key, F.col("record_count").alias("saved_count")).distinct()
+             .unionByName(counted, allowMissingColumns=True)
+             .groupBy(*key).agg(F.max("saved_count").alias("saved_count"), F.max("counted").alias("counted")))
+    return sides.select(*key, "saved_count", F.coalesce("counted", F.lit(0)).alias("record_count"),
+                        F.when(F.col("saved_count").isNull(), "added").when(F.col("counted").isNull(), "removed")
+                        .when(F.col("saved_count") == F.col("counted"), "kept").otherwise("corrected").alias("change"))

@@ -69,7 +69,8 @@ def latest_rates(spark: SparkSession, run_dir: str) -> DataFrame:
     """The current rate table: for each (topic, hour) the row of its latest batch."""
     rates = read_if_exists(spark, f"{run_dir}/rates")
     if rates is None:
-        raise RuntimeError(f"no batch has been written under {run_dir}/rates")
+        # No batch has brought a record yet.
+        return spark.createDataFrame([], "topic string, hour timestamp, records bigint, bytes bigint, keys bigint")
     best = F.max_by(F.struct("records", "bytes", "keys"), F.col("batch_id")).alias("r")
     return rates.groupBy("topic", "hour").agg(best).select(
         "topic", "hour", "r.records", "r.bytes", "r.keys")

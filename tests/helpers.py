@@ -8,7 +8,7 @@ import math
 import duckdb
 
 LOG_TABLES = ["topics", "consumers", "wire_log", "log_heads", "consumer_progress", "delivered",
-              "sink_lines", "outbox", "landed_ticks"]
+              "sink_lines", "outbox", "landed_ticks", "append_journal", "replay_requests", "handovers", "saved_state"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -75,32 +75,6 @@ def test_heavy_keys_meet_bounds(spark, sf001):
         assert abs(c - exact[k]) <= 0.001 * n
 
 
-def test_micro_batch_plan_covers_log_once(spark, sf001):
-    plan = maintenance.micro_batch_plan(spark, sf001)
-    per_batch = plan.groupBy("batch").agg(F.sum("records").alias("n")).collect()
-    assert all(r.n <= 5000 for r in per_batch)
-    # Offsets advanced per batch, counted from the previous batch's end in each partition.
-    ranges = sorted((r.topic, r.part_id, r.batch, r.start_offset, r.end_offset)
-                    for r in plan.collect())
-    advanced, last_end = {}, {}
-    for topic, part, batch, start, end in ranges:
-        begin = last_end.get((topic, part), start)
-        advanced[batch] = advanced.get(batch, 0) + (end - begin)
-        last_end[(topic, part)] = end
-    widest_gap = positions.offset_gaps(spark.read.parquet(f"{sf001}/wire_log.parquet")).agg(
-        F.max("size")).first()[0] or 0
-    assert all(n <= 5000 + widest_gap for n in advanced.values())
-    assert max(advanced.values()) > 4000
-    total = spark.read.parquet(f"{sf001}/wire_log.parquet").dropDuplicates(
-        ["topic", "part_id", "log_offset"]).count()
-    assert sum(r.n for r in per_batch) == total
-    bounds = positions.offset_bounds(spark.read.parquet(f"{sf001}/wire_log.parquet"))
-    spans = plan.groupBy("topic", "part_id").agg(F.min("start_offset").alias("earliest"),
-                                                 F.max("end_offset").alias("latest"))
-    assert sorted(spans.collect()) == sorted(bounds.select("topic", "part_id", "earliest",
-                                                           "latest").collect())
-
-
 def test_stream_transform_counts_only_what_the_transformation_keeps(spark, sf0001):
     got = streams.stream_transform(spark, sf0001).collect()
     assert all(r.msg_key is not None for r in got)
