@@ -243,11 +243,13 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataF
 def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents with one left of each component: the one with the smallest doc_id.
 
-    Of repeated rows with that doc_id one stays.  Documents without a doc_id stay only
+    Of repeated rows with that doc_id one stays; unlike texts with one doc_id are documents of
+    their own.  Documents without a doc_id stay only
     where no document with one is near: then one for each fingerprint.
     """
     stand_in = F.coalesce(F.col("doc_id"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
-    numbered = docs.select(F.struct("*").alias("row"), stand_in.alias("doc_id"), "text")
+    key = F.struct(stand_in.alias("id"), F.xxhash64("text").alias("text"))
+    numbered = docs.select(F.struct("*").alias("row"), key.alias("doc_id"), "text")
     found = near_duplicates(numbered, width, max_bits)
     first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return (numbered.join(first, "doc_id").dropDuplicates(["doc_id"]).select("row.*"))

@@ -141,6 +141,12 @@ def test_one_of_each_near_duplicate_group_stays(docs, nothing):
     assert simhash.keep_one_of_each(nothing).count() == 0
 
 
+def test_unlike_texts_with_one_id_all_stay(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(3)), (3, prose(3))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], rows[1], rows[3]})
+
+
 def test_document_fingerprints_follow_edits(spark, docs, nothing):
     texts = spark.createDataFrame(
         [(i, prose(i, 400)) for i in range(40)] + [(100 + i, prose(i, 400) + " " + prose(i + 900, 40)) for i in range(20)],

@@ -16,3 +16,9 @@ def test_stages_accept_no_documents(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf0001)
     assert docs.count() == 0
+
+
+def test_tokens_leave_all_columns_of_the_documents(spark, sf0001):
+    docs = spark.createDataFrame([(1, "one two", "mine")], "doc_id long, text string, decoded string")
+    row = corpus_pipeline.encode(spark, docs, sf0001).first()
+    assert (row.doc_id, row.text, row.decoded, len(row.ids)) == (1, "one two", "mine", 2)
