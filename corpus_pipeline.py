@@ -46,7 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of each document's whole text."""
-    return bpe.encode_and_decode(docs, vocabulary_path(WORD_VOCABULARY)).drop("decoded")
+    # A column of the documents that is named like the decoded text must not give way to it.
+    coded = bpe.encode_and_decode(docs.withColumnRenamed("decoded", "_decoded"), vocabulary_path(WORD_VOCABULARY))
+    return coded.drop("decoded").withColumnRenamed("_decoded", "decoded")
 
 
 STAGES = [
