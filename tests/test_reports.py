@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from streamledger.operators import audit, positions, retention
+from streamledger.operators import audit, positions, records, retention
 from streamledger.plans import log_reports, maintenance, publishing, sink_reports, streams
 from streamledger.sources.wire import WIRE_SCHEMA
 from streamledger.workspace import new_run_dir
@@ -284,3 +284,14 @@ def test_consumer_group_runs_from_its_start_offsets(spark, sf0001):
     got = run.output(spark).select("log_offset", "running_count").collect()
     assert sorted(got) == sorted(expect)
     assert len(got) > 0
+
+
+def test_sentinel_matches_name_each_group_and_record(spark):
+    log = spark.createDataFrame(
+        [("t", 0, i, T0, T0, k, v) for i, (k, v) in enumerate(
+            [(b"1", b"5"), (None, b"+05"), (b"x", b"5"), (b"-1", b"5"), (b"1", b"6"), (b"1", b"5")])] * 2
+        + [("u", 0, 9, T0, T0, None, b"5")], WIRE_SCHEMA)
+    consumers = spark.createDataFrame([("a", "t", 5), ("b", "t", 6), ("c", "t", None), ("d", "u", 7)],
+                                      "group_id string, topic string, sentinel int")
+    found = records.sentinel_matches(log, consumers).collect()
+    assert sorted((r.group_id, r.log_offset) for r in found) == [("a", 0), ("a", 1), ("a", 3), ("a", 5), ("b", 4)]
