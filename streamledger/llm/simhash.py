@@ -248,8 +248,9 @@ def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 3) -> Data
     where no document with one is near: then one for each fingerprint.
     """
     stand_in = F.coalesce(F.col("doc_id"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
-    key = F.struct(stand_in.alias("id"), F.xxhash64("text").alias("text"))
-    numbered = docs.select(F.struct("*").alias("row"), key.alias("doc_id"), "text")
-    found = near_duplicates(numbered, width, max_bits)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return (numbered.join(first, "doc_id").dropDuplicates(["doc_id"]).select("row.*"))
+    own = [stand_in.alias("own_id"), F.xxhash64("text").alias("own_text")]
+    numbered = docs.select(F.struct("*").alias("row"), *own)
+    found = near_duplicates(docs.select(F.struct(*own).alias("doc_id"), "text"), width, max_bits)
+    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
+    # Joined and thinned out by the same columns, the documents are shuffled once.
+    return numbered.join(first, ["own_id", "own_text"]).dropDuplicates(["own_id", "own_text"]).select("row.*")
